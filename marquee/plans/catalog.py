@@ -54,25 +54,42 @@ def genre_ratings_from_clean(clean: DataFrame, k: int = 10) -> DataFrame:
     return top_genres(stats, k)
 
 
-def genre_ratings_all_rated_from_raw(raw: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` tags by unrounded mean over every keyed row with a parsed score."""
-    rated = typed_catalog(raw).filter(F.col("rating_score").isNotNull())
+def all_rated_rows(raw: DataFrame) -> DataFrame:
+    """Keyed rows with a parsed score (no range check), genres NULL or '[]' as Unknown."""
+    return typed_catalog(raw).filter(F.col("rating_score").isNotNull())
+
+
+def known_only_rows(raw: DataFrame) -> DataFrame:
+    """Keyed rows with a parsed score (no range check), genres NULL, '[]' or '' as Unknown."""
+    rated = all_rated_rows(raw)
+    return rated.withColumn("genres", replace_sentinels("genres", ["[]", ""], UNKNOWN))
+
+
+def genre_ratings_all_rated_from_rated(rated: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` tags by unrounded mean over rated rows; Unknown kept."""
     tags = explode_tags(rated, "genres", "genre", keep=["rating_score"])
     return top_genres(group_stats(tags, ["genre"]), k)
 
 
-def genre_ratings_known_only_from_raw(raw: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` tags by unrounded mean, with empty cells Unknown and Unknown tags dropped."""
-    rated = typed_catalog(raw).filter(F.col("rating_score").isNotNull())
-    rated = rated.withColumn("genres", replace_sentinels("genres", ["[]", ""], UNKNOWN))
+def genre_ratings_known_only_from_rated(rated: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` tags by unrounded mean over rated rows, Unknown tags dropped."""
     tags = explode_tags(rated, "genres", "genre", keep=["rating_score"], exclude=[UNKNOWN])
     return top_genres(group_stats(tags, ["genre"]), k)
 
 
+def genre_ratings_all_rated_from_raw(raw: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` tags by unrounded mean over every keyed row with a parsed score."""
+    return genre_ratings_all_rated_from_rated(all_rated_rows(raw), k)
+
+
+def genre_ratings_known_only_from_raw(raw: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` tags by unrounded mean, with empty cells Unknown and Unknown tags dropped."""
+    return genre_ratings_known_only_from_rated(known_only_rows(raw), k)
+
+
 def genre_ratings_trimmed_from_raw(raw: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` trimmed tags by mean rounded half to even; whole Unknown cells dropped."""
-    rated = typed_catalog(raw).filter(F.col("rating_score").isNotNull())
-    tags = explode_tags(rated, "genres", "genre", keep=["rating_score"],
+    tags = explode_tags(all_rated_rows(raw), "genres", "genre", keep=["rating_score"],
                         exclude_cells=[UNKNOWN], trim=True)
     return top_genres(group_stats(tags, ["genre"], rounding=HALF_EVEN), k)
 
