@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.workspace import ship_package
+
 _TOTAL = "__tokens__"
 
 
@@ -45,6 +47,7 @@ def frequent_items(tokens: DataFrame, word: str = "word", support: float = 0.001
     reported; a reported word's count is at least (support - 1 / (counters + 1)) * N;
     estimates undercount by at most N / (counters + 1).
     """
+    ship_package(tokens.sparkSession)
     schema = f"kind string, {word} string, count bigint"
     summaries = tokens.select(word).mapInPandas(_misra_gries(word, counters), schema)
     merged = summaries.groupBy("kind", word).agg(F.sum("count").alias("est_count"))

@@ -36,3 +36,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per application).
+
+    Jobs that run Python inside tasks (Pandas UDFs) need the package on every
+    executor. When it is not installed there, a zip of it is staged on the
+    driver and distributed with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="marquee-package-")
+    archive = os.path.join(staging, "marquee.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(app)
