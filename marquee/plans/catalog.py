@@ -387,7 +387,15 @@ def _half_even(total: str, n: str) -> str:
     return f"sign({q}) * ({f} + {bump}) / 100.0"
 
 
+def _exact_mean(total: str, n: str) -> str:
+    """total / n to ten decimal places, rounded half away from zero, from exact integers."""
+    s10 = f"CAST(CAST({total} AS DECIMAL(38,10)) * 10000000000 AS HUGEINT)"
+    d = f"CAST({n} AS HUGEINT)"
+    return f"sign({s10}) * ((2 * abs({s10}) + {d}) // (2 * {d})) / 10000000000.0"
+
+
 _DEC = "CAST(rating_score AS DECIMAL(38,10))"
+_MEAN = _exact_mean(f"SUM({_DEC})", "COUNT(*)")
 
 TYPED_CTE = f"""typed AS (
   SELECT movie_id, title, {_year('year')} AS year,
@@ -420,14 +428,14 @@ FROM tags GROUP BY genre
 ORDER BY avg_rating DESC, genre ASC LIMIT 10"""
 
 GENRE_STATS_ALL_SQL = f"""WITH {TAGS_CTE}
-SELECT genre, COUNT(*) AS count, CAST(SUM({_DEC}) AS DOUBLE) / COUNT(*) AS avg_rating
+SELECT genre, COUNT(*) AS count, {_MEAN} AS avg_rating
 FROM tags GROUP BY genre"""
 
 GENRE_RATINGS_ALL_RATED_SQL = f"""WITH {TYPED_CTE},
 tags AS (
   SELECT genre, rating_score FROM typed, unnest(string_split(genres, '/')) AS t(genre)
   WHERE rating_score IS NOT NULL AND genre <> '')
-SELECT genre, COUNT(*) AS count, CAST(SUM({_DEC}) AS DOUBLE) / COUNT(*) AS avg_rating
+SELECT genre, COUNT(*) AS count, {_MEAN} AS avg_rating
 FROM tags GROUP BY genre
 ORDER BY avg_rating DESC, genre ASC LIMIT 10"""
 
@@ -438,7 +446,7 @@ known AS (
 tags AS (
   SELECT genre, rating_score FROM known, unnest(string_split(genres, '/')) AS t(genre)
   WHERE genre <> '' AND genre <> 'Unknown')
-SELECT genre, COUNT(*) AS count, CAST(SUM({_DEC}) AS DOUBLE) / COUNT(*) AS avg_rating
+SELECT genre, COUNT(*) AS count, {_MEAN} AS avg_rating
 FROM tags GROUP BY genre
 ORDER BY avg_rating DESC, genre ASC LIMIT 10"""
 
@@ -517,11 +525,11 @@ FROM clean WHERE year BETWEEN 1950 AND 2020
 GROUP BY year ORDER BY year LIMIT 30"""
 
 YEAR_STATS_ALL_SQL = f"""WITH {CLEAN_CTE}
-SELECT year, COUNT(*) AS count, CAST(SUM({_DEC}) AS DOUBLE) / COUNT(*) AS avg_rating
+SELECT year, COUNT(*) AS count, {_MEAN} AS avg_rating
 FROM clean WHERE year IS NOT NULL GROUP BY year"""
 
 GENRE_YEAR_STATS_SQL = f"""WITH {TAGS_CTE}
-SELECT genre, year, COUNT(*) AS count, CAST(SUM({_DEC}) AS DOUBLE) / COUNT(*) AS avg_rating
+SELECT genre, year, COUNT(*) AS count, {_MEAN} AS avg_rating
 FROM tags WHERE year BETWEEN 1950 AND 2020 GROUP BY genre, year"""
 
 TOP_MOVIES_PER_YEAR_SQL = f"""WITH {CLEAN_CTE},
@@ -539,7 +547,7 @@ SELECT movie_id, SUM(n)::BIGINT AS records, COUNT(*) AS versions
 FROM versions GROUP BY movie_id HAVING COUNT(*) >= 2"""
 
 GENRE_RATING_SUMMARY_SQL = f"""WITH {TAGS_CTE}
-SELECT genre, COUNT(*) AS count, CAST(SUM({_DEC}) AS DOUBLE) / COUNT(*) AS mean,
+SELECT genre, COUNT(*) AS count, {_MEAN} AS mean,
        stddev_samp(rating_score) AS stddev, MIN(rating_score) AS min, MAX(rating_score) AS max
 FROM tags GROUP BY genre"""
 

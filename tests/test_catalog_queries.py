@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import catalog as q
 from tests.conftest import duck_for, tables_dir
@@ -46,3 +47,45 @@ def test_matches_sql(spark, name, table_set):
     actual = rows_of_spark(query(spark, folder))
     expected = rows_of_duck(duck_for(folder), sql)
     assert_same_rows(actual, expected, ordered=ordered, rel=1e-7, tol=1e-7)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_csv_export_round_trip(spark, table_set):
+    from marquee.plans.exports import EXPORT_TYPES, catalog_csv_export
+
+    folder = tables_dir(table_set)
+    back = catalog_csv_export(spark, folder)
+    assert back.dtypes == [(c, t) for c, t in EXPORT_TYPES.items()]
+    original = q.catalog_clean(spark, folder).select(*EXPORT_TYPES)
+    assert_same_rows(rows_of_spark(back), rows_of_spark(original), rel=0, tol=0)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_quantiles_within_rank_error(spark, table_set):
+    folder = tables_dir(table_set)
+    scores = {}
+    for r in q.explode_genres(spark, folder).select("genre", "rating_score").collect():
+        scores.setdefault(r.genre, []).append(r.rating_score)
+    got = {r.genre: r for r in q.genre_rating_quantiles_approx(spark, folder).collect()}
+    assert got.keys() == scores.keys()
+    for genre, values in scores.items():
+        values.sort()
+        n = len(values)
+        row = got[genre]
+        assert row["count"] == n
+        for value, p in ((row.p50, 0.5), (row.p90, 0.9)):
+            target = -(-p * n // 1)
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_distinct_movies_estimate(spark, table_set):
+    folder = tables_dir(table_set)
+    exact = {r.genre: r.n for r in q.explode_genres(spark, folder).groupBy("genre")
+             .agg(F.countDistinct("movie_id").alias("n")).collect()}
+    got = {r.genre: r.distinct_movies
+           for r in q.genre_distinct_movies_approx(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    for genre, n in exact.items():
+        assert abs(got[genre] - n) <= (1 if n < 20 else 0.05 * n)
