@@ -11,7 +11,7 @@ per group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,27 +25,27 @@ HALF_EVEN = "half_even"
 
 def group_stats(df: DataFrame, keys: Sequence[str], measure: str = "rating_score",
                 rounding: str | None = None, digits: int = 2,
-                mean_name: str = "avg_rating", extra: Sequence[Column] = ()) -> DataFrame:
+                mean_name: str = "avg_rating", extra: Mapping[str, Column] | None = None
+                ) -> DataFrame:
     """Per group: ``count`` of rows and the mean of ``measure``.
 
     The mean comes from an exact decimal sum, so it does not depend on how rows
     are partitioned, and ``rounding`` rounds it from the exact quotient.
     Rows whose measure is NULL count but do not enter the mean. ``extra``
-    aggregations (aliased) are computed in the same pass and follow the mean.
+    aggregations (by output name) are computed in the same pass and follow the mean.
     """
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
         decimal_sum(measure).alias("_sum"),
         F.count(measure).alias("_n"),
-        *extra,
+        *[c.alias(name) for name, c in (extra or {}).items()],
     )
     if rounding is None:
         mean = mean_of("_sum", "_n")
     else:
         mean = rounded_mean("_sum", "_n", digits, half_even=(rounding == HALF_EVEN))
-    extra_names = agg.columns[len(keys) + 3:]
     return agg.select(*keys, "count", F.when(F.col("_n") > 0, mean).alias(mean_name),
-                      *extra_names)
+                      *(extra or {}))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -1,12 +1,13 @@
 """Bounded-memory summaries: frequent items and distinct counts.
 
 Frequent items use the Misra-Gries summary. Every task folds its Arrow batches
-into at most ``counters`` (word, count) pairs; the summaries of all tasks are
+into at most ``counters`` (word, count) pairs (exact counts of up to half a million
+buffered tokens are folded in at a time); the summaries of all tasks are
 then added up by a Spark aggregation. Each summed count is at most the true
 count and at least the true count minus ``N / (counters + 1)``, where ``N`` is
 the number of tokens, because the per-task errors add up to no more than that
 (Agarwal et al., "Mergeable Summaries", 2012). Memory per task is bounded by
-``counters`` plus one batch, however the words are distributed.
+``counters`` plus the buffer, however the words are distributed.
 """
 
 from __future__ import annotations
@@ -22,17 +23,27 @@ from marquee.workspace import ship_package
 _TOTAL = "__tokens__"
 
 
-def _misra_gries(word: str, counters: int):
+def _misra_gries(word: str, counters: int, buffer_rows: int = 500_000):
+    def fold(kept: pd.Series, words: list) -> pd.Series:
+        counts = pd.concat(words, ignore_index=True).value_counts()
+        kept = kept.add(counts, fill_value=0).astype("int64")
+        if len(kept) > counters:
+            cut = kept.nlargest(counters + 1).iloc[-1]
+            kept = kept[kept > cut] - cut
+        return kept
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = pd.Series(dtype="int64")
-        seen = 0
+        seen, pending, waiting = 0, [], 0
         for batch in batches:
             words = batch[word]
             seen += len(words)
-            kept = kept.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
+            pending.append(words)
+            waiting += len(words)
+            if waiting >= buffer_rows:
+                kept, pending, waiting = fold(kept, pending), [], 0
+        if pending:
+            kept = fold(kept, pending)
         yield pd.DataFrame({"kind": "word", word: kept.index.astype(str),
                             "count": kept.values.astype("int64")})
         yield pd.DataFrame({"kind": [_TOTAL], word: [None], "count": [seen]})

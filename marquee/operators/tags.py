@@ -29,6 +29,6 @@ def explode_tags(df: DataFrame, column: str = "genres", out: str = "genre", sep:
     pieces = F.split(F.col(column), re.escape(sep), -1)
     if trim:
         pieces = F.transform(pieces, strip_whitespace)
-    dropped = [""] + list(exclude)
-    pieces = F.filter(pieces, lambda t: ~t.isin(dropped))
+    for dropped in ["", *exclude]:
+        pieces = F.array_remove(pieces, dropped)
     return df.select(*carried, F.explode(pieces).alias(out))

@@ -19,7 +19,7 @@ from marquee.functions.parsing import WHITESPACE_RUN
 def split_words(text: str | Column) -> Column:
     """Array of the non-empty white-space-separated tokens of ``text`` (NULL stays NULL)."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(col, WHITESPACE_RUN, -1), lambda t: t != "")
+    return F.array_remove(F.split(col, WHITESPACE_RUN, -1), "")
 
 
 def tokenize(df: DataFrame, text: str = "text", keep: Sequence[str] = (),
@@ -41,7 +41,11 @@ def top_words(counts: DataFrame, k: int = 10, word: str = "word") -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc(word)).limit(k)
 
 
+HOUR_MICROS = 3_600_000_000
+
+
 def hourly_windows(ts: str | Column) -> Column:
     """Start of the whole UTC hour holding ``ts`` (epoch-aligned, not session-time-zone)."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.window(col, "1 hour").start
+    micros = F.unix_micros(col)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))

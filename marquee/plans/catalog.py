@@ -244,8 +244,8 @@ def conflicting_movie_records(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre tag: count, mean, sample standard deviation, minimum and maximum score."""
-    spread = [F.stddev_samp("rating_score").alias("stddev"),
-              F.min("rating_score").alias("min"), F.max("rating_score").alias("max")]
+    spread = {"stddev": F.stddev_samp("rating_score"), "min": F.min("rating_score"),
+              "max": F.max("rating_score")}
     return group_stats(explode_genres(spark, tables_dir), ["genre"], mean_name="mean",
                        extra=spread)
 

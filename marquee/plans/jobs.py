@@ -21,8 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.operators.clean import NUMERIC_COLUMNS, clean_catalog
 from marquee.plans.catalog import (
-    all_rated_rows, best_per_genre, genre_occurrences, genre_ratings_all_rated_from_rated,
-    genre_ratings_from_clean, genre_ratings_known_only_from_rated, known_only_rows,
+    all_rated_rows, best_per_genre, genre_occurrences, genre_ratings_from_clean, genre_ratings_known_only_from_rated, known_only_rows,
     null_profile, numeric_summary, register_views, top_rated, yearly_trend,
 )
 from marquee.plans.crawl_files import CATALOG_FIELDS
@@ -81,23 +80,55 @@ def catalog_report(spark: SparkSession, csv_path: str, cache: bool = True) -> Ca
     )
 
 
+# Top ten genre tags by unrounded mean score over a view of rated rows (genres,
+# rating_score): tags split at '/', empty pieces dropped, means from exact
+# decimal sums, ties by tag in code-point order.
+TOP_GENRES_SQL = """SELECT genre, count(1) AS count,
+       CAST(sum(try_cast(rating_score AS DECIMAL(38,10)))
+            / CAST(count(rating_score) AS DECIMAL(20,0)) AS DOUBLE) AS avg_rating
+FROM {view} LATERAL VIEW explode(array_remove(split(genres, '/', -1), '')) tags AS genre
+GROUP BY genre
+ORDER BY avg_rating DESC, genre ASC
+LIMIT 10"""
+
+
+def materialize(df: DataFrame, view: str | None = None) -> tuple[DataFrame, int]:
+    """Checkpoint, cache and count ``df``; optionally expose it as a temporary view.
+
+    The checkpoint (in the session's shared checkpoint folder) cuts the
+    lineage back to the raw files, so losing an executor re-reads the cleaned
+    rows instead of re-parsing the input; the cache keeps them in memory for
+    repeated queries.
+    """
+    kept = df.checkpoint().cache()
+    count = kept.count()
+    if view:
+        kept.createOrReplaceTempView(view)
+    return kept, count
+
+
+def top_genres(spark: SparkSession, view: str) -> DataFrame:
+    """The top-ten genre query over a view of rated rows."""
+    return spark.sql(TOP_GENRES_SQL.format(view=view))
+
+
 @dataclass
 class GenreBenchmark:
     rated_rows: int
     result: DataFrame
 
 
-def genre_benchmark(spark: SparkSession, uri: str) -> GenreBenchmark:
+def genre_benchmark(spark: SparkSession, uri: str, view: str = "rated_movies") -> GenreBenchmark:
     """Top ten genres by unrounded mean over every rated row of the CSV files at ``uri``.
 
-    The rated rows are cached and counted before the query, so repeated runs of
-    the query time only the aggregation. The means come from exact decimal
-    sums, so the answer is the same on any number of executors.
+    The rated rows are checkpointed, cached and counted before the query, so
+    repeated runs of the query time only the aggregation. The means come from
+    exact decimal sums, so the answer is the same on any number of executors.
     """
-    rated = all_rated_rows(read_csv(spark, uri)).select("genres", "rating_score").cache()
-    count = rated.count()
+    rated = all_rated_rows(read_csv(spark, uri)).select("genres", "rating_score")
+    _, count = materialize(rated, view)
     log.info("%d rated rows cached", count)
-    return GenreBenchmark(count, genre_ratings_all_rated_from_rated(rated))
+    return GenreBenchmark(count, top_genres(spark, view))
 
 
 @dataclass
