@@ -39,10 +39,10 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_counts_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts with re-delivered copies of a line (same line_id) counted once.
 
-    Copies are identical, so one text per line_id is kept by an aggregation
-    that first deduplicates inside every task before the shuffle.
+    Copies are identical rows, so distinct (line_id, text) pairs keep each line
+    once; the hash aggregation drops copies inside every task before the shuffle.
     """
-    lines = _comments(spark, tables_dir).groupBy("line_id").agg(F.first("text").alias("text"))
+    lines = _comments(spark, tables_dir).select("line_id", "text").distinct()
     return count_words(tokenize(lines, "text"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -57,17 +57,19 @@ def mark_redeliveries(files: DataFrame, already_loaded: DataFrame | None = None)
     """Add ``skipped``: the file's name was delivered earlier (by fetched_at, then file_id).
 
     ``already_loaded`` (a ``file_name`` column) lists names loaded by earlier
-    runs; their files are skipped too. The window groups rows by file name,
-    so a group holds only the copies of one file.
+    runs; their files are skipped too. The first delivery of each name is a
+    ``min`` over (fetched_at, file_id), aggregated inside every task before the
+    shuffle, so a file delivered very many times costs one small row per task;
+    the result joins back on the unique file_id, never on the name.
     """
-    first = Window.partitionBy("file_name").orderBy("fetched_at", "file_id")
-    marked = files.withColumn("skipped", F.row_number().over(first) > 1)
+    first = F.min(F.struct("fetched_at", "file_id")).alias("_first")
+    winners = files.select("file_name", "fetched_at", "file_id").groupBy("file_name").agg(first)
     if already_loaded is not None:
-        seen = already_loaded.select("file_name").distinct().withColumn("_seen", F.lit(True))
-        marked = (marked.join(seen, "file_name", "left")
-                  .withColumn("skipped", F.col("skipped") | F.col("_seen").isNotNull())
-                  .drop("_seen"))
-    return marked
+        names = already_loaded.select("file_name").distinct()
+        winners = winners.join(names, "file_name", "left_anti")
+    kept = winners.select(F.col("_first.file_id").alias("file_id"), F.lit(False).alias("_kept"))
+    marked = files.join(kept, "file_id", "left")
+    return marked.withColumn("skipped", F.col("_kept").isNull()).drop("_kept")
 
 
 @dataclass
