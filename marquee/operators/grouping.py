@@ -83,3 +83,8 @@ def desc_key(c: str) -> Column:
 def asc_key(c: str) -> Column:
     """Sort key that puts smaller values first and NULL last in ascending order."""
     return F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v"))
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row holding the number of rows of ``df``."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))

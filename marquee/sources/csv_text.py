@@ -155,3 +155,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
      .option("header", "true").option("sep", ",").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
+
+
+def corrupt_records(spark: SparkSession, path: str, columns: Sequence[str],
+                    corrupt_column: str = "_corrupt_record") -> DataFrame:
+    """Records of the CSV files at ``path`` whose field count differs from ``columns``.
+
+    Spark fills the corrupt-record column only when the schema declares it,
+    and only after the parsed rows are cached may a query read that column
+    alone; both are done here. Returns the raw text of each such record.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    schema = StructType([StructField(c, StringType()) for c in columns]
+                        + [StructField(corrupt_column, StringType())])
+    parsed = read_csv(spark, path, schema=schema, corrupt_column=corrupt_column).cache()
+    return parsed.filter(F.col(corrupt_column).isNotNull()).select(corrupt_column)
+
+
+def read_lines(spark: SparkSession, path: str, column: str = "text") -> DataFrame:
+    """Lines of the text files at ``path`` (any Hadoop URI), one row each."""
+    return spark.read.text(path).withColumnRenamed("value", column)
