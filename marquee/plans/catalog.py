@@ -6,9 +6,9 @@ integer part; genres that are NULL or '[]' become 'Unknown'. Genre queries
 split the genres cell at '/' into one row per tag occurrence, untrimmed and
 case-sensitive, dropping empty pieces.
 
-Four variants of the top-ten-genres query exist because four older scripts
-computed it differently (range check, Unknown handling, trimming, rounding);
-each is kept under its own name so users of any of them get the same answers.
+The top-ten-genres query comes in four variants that differ in the score range
+check, the handling of Unknown, tag trimming and rounding; each has its own
+name so every user keeps the exact answers they rely on.
 """
 
 from __future__ import annotations
@@ -403,7 +403,7 @@ TYPED_CTE = f"""typed AS (
          {_number('rating_count')} AS rating_count,
          {_number('collect_count')} AS collect_count,
          CASE WHEN genres IS NULL OR genres = '[]' THEN 'Unknown' ELSE genres END AS genres,
-         crawled_at
+         CAST(crawled_at AS TIMESTAMP) AS crawled_at
   FROM movie_crawl WHERE movie_id IS NOT NULL)"""
 
 CLEAN_CTE = TYPED_CTE + """,
@@ -493,7 +493,7 @@ CATALOG_LATEST_RECORDS_SQL = f"""WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY {_LATEST_ORDER}) AS rn
   FROM movie_crawl WHERE movie_id IS NOT NULL)
 SELECT movie_id, title, year, rating_score, rating_count, collect_count, genres, directors,
-       summary, crawled_at
+       summary, CAST(crawled_at AS TIMESTAMP) AS crawled_at
 FROM ranked WHERE rn = 1"""
 
 GENRE_RATINGS_LATEST_SQL = f"""WITH latest AS (
