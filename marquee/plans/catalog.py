@@ -347,6 +347,26 @@ def catalog_value_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def movie_comment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commented movie: comment lines, distinct commenters, and its latest title and score.
+
+    Re-delivered lines count once. Comments are aggregated per movie before
+    the join (map-side, so the most commented movie arrives as one row per
+    task), and both join sides then hold one row per movie, so no key is skewed.
+    Movies never crawled keep NULL title and score.
+    """
+    lines = (read_table(spark, tables_dir, "comment_lines")
+             .filter(F.col("movie_id").isNotNull())
+             .select("line_id", "movie_id", "user_id").distinct())
+    per_user = lines.groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("_lines"))
+    per_movie = per_user.groupBy("movie_id").agg(
+        F.sum("_lines").cast("bigint").alias("comments"), F.count(F.lit(1)).alias("users"))
+    latest = catalog_latest_records(spark, tables_dir).select(
+        "movie_id", "title", parse_number("rating_score").alias("rating_score"))
+    return per_movie.join(latest, "movie_id", "left") \
+        .select("movie_id", "comments", "users", "title", "rating_score")
+
+
 # DuckDB SQL stating what the queries above return, over a view named movie_crawl;
 # the tests compare each query with it.
 
@@ -609,3 +629,15 @@ SELECT 'rating_count', COUNT(*) FILTER (WHERE votes_text IS NOT NULL AND votes I
 UNION ALL
 SELECT 'collect_count', COUNT(*) FILTER (WHERE saves_text IS NOT NULL AND saves IS NULL),
        CAST(NULL AS BIGINT) FROM keyed"""
+
+MOVIE_COMMENT_COUNTS_SQL = f"""WITH lines AS (
+  SELECT DISTINCT line_id, movie_id, user_id FROM comment_lines WHERE movie_id IS NOT NULL),
+per_movie AS (
+  SELECT movie_id, COUNT(*) AS comments, COUNT(DISTINCT user_id) AS users
+  FROM lines GROUP BY movie_id),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY {_LATEST_ORDER}) AS rn
+    FROM movie_crawl WHERE movie_id IS NOT NULL) WHERE rn = 1)
+SELECT p.movie_id, p.comments, p.users, l.title, {_number('l.rating_score')} AS rating_score
+FROM per_movie p LEFT JOIN latest l ON p.movie_id = l.movie_id"""

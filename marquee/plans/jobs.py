@@ -55,6 +55,18 @@ class CatalogReport:
     yearly_trend: DataFrame
     best_per_genre: DataFrame
 
+    def parts(self) -> dict[str, DataFrame]:
+        return {"schema": self.schema, "preview": self.preview,
+                "null_profile": self.null_profile, "numeric_summary": self.numeric_summary,
+                "genre_ratings": self.genre_ratings, "top_rated": self.top_rated,
+                "yearly_trend": self.yearly_trend, "best_per_genre": self.best_per_genre}
+
+    def write(self, folder: str) -> None:
+        """Compute every part and store it as a Parquet table under ``folder``."""
+        for name, part in self.parts().items():
+            part.write.mode("overwrite").parquet(f"{folder}/{name}")
+            log.info("report part %s written to %s/%s", name, folder, name)
+
 
 def catalog_report(spark: SparkSession, csv_path: str, cache: bool = True) -> CatalogReport:
     """The catalogue analysis: every answer computed from one read of the CSV folder.

@@ -36,6 +36,7 @@ CASES = {
     "catalog_cleaning_audit": (q.catalog_cleaning_audit, q.CATALOG_CLEANING_AUDIT_SQL, False),
     "catalog_value_validation": (q.catalog_value_validation,
                                  q.CATALOG_VALUE_VALIDATION_SQL, False),
+    "movie_comment_counts": (q.movie_comment_counts, q.MOVIE_COMMENT_COUNTS_SQL, False),
 }
 
 
