@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 
 from marquee.sources.csv_text import header_fields, parse_csv_bodies
 from marquee.sources.tables import read_table
+from marquee.workspace import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +98,7 @@ def ingest_files(files: DataFrame, catalog_path: str, quarantine_path: str) -> I
     except AnalysisException:
         loaded = None
     # Checkpointed, so the report never re-reads the catalogue this run appends to.
+    checkpoint_root(spark)
     marked = mark_redeliveries(files, loaded).checkpoint()
     fresh = marked.filter(~F.col("skipped"))
     records = parse_csv_bodies(fresh.select("file_id", "file_name", "body"), "body",

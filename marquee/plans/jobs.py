@@ -26,6 +26,7 @@ from marquee.plans.catalog import (
 )
 from marquee.plans.crawl_files import CATALOG_FIELDS
 from marquee.sources.csv_text import read_csv
+from marquee.workspace import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -62,9 +63,9 @@ class CatalogReport:
                 "yearly_trend": self.yearly_trend, "best_per_genre": self.best_per_genre}
 
     def write(self, folder: str) -> None:
-        """Compute every part and store it as a Parquet table under ``folder``."""
+        """Compute every part and store it as a Parquet table under a new ``folder``."""
         for name, part in self.parts().items():
-            part.write.mode("overwrite").parquet(f"{folder}/{name}")
+            part.write.mode("errorifexists").parquet(f"{folder}/{name}")
             log.info("report part %s written to %s/%s", name, folder, name)
 
 
@@ -112,6 +113,7 @@ def materialize(df: DataFrame, view: str | None = None) -> tuple[DataFrame, int]
     rows instead of re-parsing the input; the cache keeps them in memory for
     repeated queries.
     """
+    checkpoint_root(df.sparkSession)
     kept = df.checkpoint().cache()
     count = kept.count()
     if view:
