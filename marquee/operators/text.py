@@ -49,3 +49,8 @@ def hourly_windows(ts: str | Column) -> Column:
     col = F.col(ts) if isinstance(ts, str) else ts
     micros = F.unix_micros(col)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
+
+
+def top_tokens(df: DataFrame, text: str = "text", k: int = 10) -> DataFrame:
+    """The ``k`` most frequent tokens of a text column, ties by word: word, count."""
+    return top_words(count_words(tokenize(df, text)), k)
