@@ -6,6 +6,7 @@ checkpoint folder, and writes results idempotently, so it can be stopped and
 restarted at any point without losing or double-counting rows:
 
 * ``word_count_stream``      - running count per token, updated every micro-batch
+* ``hourly_word_stream``     - running count per token and hour of posting, late rows included
 * ``genre_stats_stream``     - running count and mean score per genre tag
 * ``windowed_word_stream``   - hourly counts per token with a lateness limit
 * ``catalog_ingest_stream``  - delivered CSV files into a catalogue table, once per name
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from marquee.functions.parsing import decimal_sum, mean_of
 from marquee.operators.clean import clean_catalog
 from marquee.operators.tags import explode_tags
-from marquee.operators.text import tokenize
+from marquee.operators.text import hourly_windows, tokenize
 from marquee.plans.crawl_files import CATALOG_FIELDS, mark_redeliveries
 from marquee.sources.csv_text import parse_csv_bodies
 from marquee.streaming.tables import (
@@ -80,6 +81,28 @@ def read_genre_stats(spark: SparkSession, table: str) -> DataFrame:
     return latest.select("genre", "count", mean_of("total", "rated").alias("avg_rating"))
 
 
+def hourly_word_stream(spark: SparkSession, source: str, schema: StructType, table: str,
+                       checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Keep running token counts per whole UTC hour of posting time, however late rows arrive.
+
+    No watermark: every row counts in its hour whenever it arrives, so state
+    holds one entry per (hour, word) seen. See ``read_hourly_word_counts``.
+    """
+    lines = arriving_files(spark, source, schema, files_per_batch) \
+        .withColumn("window_start", hourly_windows("posted_at"))
+    counts = tokenize(lines, "text", keep=["window_start"]) \
+        .groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
+    writer = (counts.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, table)))
+    run_until_caught_up(writer)
+
+
+def read_hourly_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Current counts kept by ``hourly_word_stream``: window_start, word, count."""
+    return latest_values(spark, table, ["window_start", "word"], ["count"])
+
+
 def windowed_word_stream(spark: SparkSession, source: str, schema: StructType, output: str,
                          checkpoint: str, lateness: str = "1 hour",
                          files_per_batch: int | None = None) -> None:

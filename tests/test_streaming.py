@@ -59,3 +59,27 @@ def test_windowed_counts_drop_only_late_rows(spark):
     assert got[(10, "a")] == 1 and got[(10, "b")] == 1
     assert (10, "late") not in got
     assert out.filter(F.col("word") == "late").count() == 0
+
+
+def test_hourly_stream_equals_batch_counts(spark):
+    from marquee.operators.text import count_words, hourly_windows, tokenize
+
+    t0 = dt.datetime(2025, 7, 1, 10, 59, 59)
+    # Made-up lines arriving out of posting order, one hour apart and a day late.
+    files = [
+        [(1, "m", 1, t0, t0, "a b a"), (2, "m", 2, t0 + dt.timedelta(seconds=2), t0, "a")],
+        [(3, "m", 3, t0 - dt.timedelta(days=1), t0, "b"), (4, "m", 4, t0, t0, None)],
+        [(5, "m", 5, t0 + dt.timedelta(hours=1), t0, "a b")],
+    ]
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="work-")
+    schema = _lines(spark, files[0]).schema
+    for rows in files:
+        _lines(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        jobs.hourly_word_stream(spark, landing, schema, f"{work}/t", f"{work}/ckpt")
+    got = sorted(tuple(r) for r in jobs.read_hourly_word_counts(spark, f"{work}/t").collect())
+    everything = _lines(spark, [r for f in files for r in f]).withColumn(
+        "window_start", hourly_windows("posted_at"))
+    want = sorted(tuple(r) for r in count_words(
+        tokenize(everything, "text", keep=["window_start"]), keys=["window_start"]).collect())
+    assert got == want and len(want) == 5
