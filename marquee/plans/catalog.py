@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.parsing import parse_number, parse_year, percent, replace_sentinels
+from marquee.functions.parsing import (
+    parse_number, parse_year, percent, replace_sentinels, strip_whitespace,
+)
 from marquee.operators.clean import (
     NUMERIC_COLUMNS, SCORE_RANGE, UNKNOWN, YEAR_RANGE, clean_catalog, keep_range, typed_catalog,
 )
@@ -173,8 +175,6 @@ def top3_movies_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags spelled several ways that differ only by case or surrounding white space."""
-    from marquee.functions.parsing import strip_whitespace
-
     tags = explode_genres(spark, tables_dir).select("genre")
     normal = tags.withColumn("norm_tag", F.lower(strip_whitespace("genre")))
     spelled = normal.filter(F.col("norm_tag") != "").groupBy("norm_tag", "genre").count()

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 
 from marquee.sources.csv_text import header_fields, parse_csv_bodies
 from marquee.sources.tables import read_table
-from marquee.workspace import checkpoint_root
+from marquee.workspace import checkpoint_root, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -122,8 +122,6 @@ def ingest_files(files: DataFrame, catalog_path: str, quarantine_path: str) -> I
 
 def catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the delivered files into a fresh catalogue table and report per-file counts."""
-    from marquee.workspace import new_folder
-
     root = new_folder(spark, "catalog-ingest")
     result = ingest_files(_files(spark, tables_dir), f"{root}/catalog", f"{root}/quarantine")
     log.info("catalogue written to %s, quarantine to %s", result.catalog_path,
