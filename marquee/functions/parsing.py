@@ -31,19 +31,23 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
 
 
-def parse_number(c: str | Column) -> Column:
-    """Parse text as a finite double; anything else (NaN, '', 'n/a', '1,234') is NULL."""
-    text = strip_whitespace(c)
+def parse_number(c: str | Column, stripped: bool = False) -> Column:
+    """Parse text as a finite double; anything else (NaN, '', 'n/a', '1,234') is NULL.
+
+    With ``stripped``, ``c`` is already free of surrounding white space.
+    Text matching the decimal pattern is never NaN; only a huge exponent can
+    overflow to infinity, which is rejected too.
+    """
+    text = _col(c) if stripped else strip_whitespace(c)
     value = text.try_cast("double")
-    ok = text.rlike(DECIMAL_TEXT) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(ok, value).cast("double")
+    finite = text.rlike(DECIMAL_TEXT) & (F.abs(value) < F.lit(float("inf")))
+    return F.when(finite, value).cast("double")
 
 
-def parse_year(c: str | Column) -> Column:
+def parse_year(c: str | Column, stripped: bool = False) -> Column:
     """Parse a year, keeping the integer part of '1994.5'; anything else is NULL."""
-    text = strip_whitespace(c)
-    whole = F.regexp_extract(text, YEAR_TEXT, 1)
-    return F.when(text.rlike(YEAR_TEXT), whole.try_cast("int")).cast("int")
+    text = _col(c) if stripped else strip_whitespace(c)
+    return F.regexp_extract(text, YEAR_TEXT, 1).try_cast("int")
 
 
 def blank_to_null(c: str | Column) -> Column:

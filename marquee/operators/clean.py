@@ -11,7 +11,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.parsing import parse_number, parse_year, replace_sentinels
+from marquee.functions.parsing import (
+    parse_number, parse_year, replace_sentinels, strip_whitespace,
+)
 
 NUMERIC_COLUMNS = ("year", "rating_score", "rating_count", "collect_count")
 SCORE_RANGE = (1.0, 10.0)
@@ -53,11 +55,14 @@ def typed_catalog(raw: DataFrame) -> DataFrame:
     that are NULL or '[]' become 'Unknown'.
     """
     keyed = require(raw, "movie_id")
-    return keyed.withColumns({
-        "year": parse_year("year"),
-        "rating_score": parse_number("rating_score"),
-        "rating_count": parse_number("rating_count"),
-        "collect_count": parse_number("collect_count"),
+    # Strip white space once per value; Spark keeps this projection separate
+    # because the parses below read each stripped value more than once.
+    stripped = keyed.withColumns({c: strip_whitespace(c) for c in NUMERIC_COLUMNS})
+    return stripped.withColumns({
+        "year": parse_year("year", stripped=True),
+        "rating_score": parse_number("rating_score", stripped=True),
+        "rating_count": parse_number("rating_count", stripped=True),
+        "collect_count": parse_number("collect_count", stripped=True),
         "genres": replace_sentinels("genres", ["[]"], UNKNOWN),
     })
 
