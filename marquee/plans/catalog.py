@@ -23,7 +23,8 @@ from marquee.operators.clean import (
     NUMERIC_COLUMNS, SCORE_RANGE, UNKNOWN, YEAR_RANGE, clean_catalog, keep_range, typed_catalog,
 )
 from marquee.operators.grouping import (
-    HALF_EVEN, HALF_UP, asc_key, best_per_group, desc_key, group_stats, top_k, top_n_per_group,
+    HALF_EVEN, HALF_UP, asc_key, best_per_group, desc_key, group_stats, top_k, top_k_distinct,
+    top_n_per_group,
 )
 from marquee.operators.latest import latest_per_key
 from marquee.operators.tags import explode_tags
@@ -103,11 +104,10 @@ def best_per_genre(tags: DataFrame) -> DataFrame:
 
 
 def top_rated(clean: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best distinct (title, score, votes, year) entries."""
-    distinct = clean.select("title", "rating_score", "rating_count", "year").distinct()
+    """The ``k`` best distinct (title, score, votes, year) entries, from a bounded top-k."""
     order = [F.desc_nulls_last("rating_score"), F.desc_nulls_last("rating_count"),
              F.asc_nulls_last("title"), F.asc_nulls_last("year")]
-    return top_k(distinct, order, k)
+    return top_k_distinct(clean, ["title", "rating_score", "rating_count", "year"], order, k)
 
 
 def yearly_trend(clean: DataFrame, k: int = 30) -> DataFrame:

@@ -105,3 +105,22 @@ def test_exact_rounding(spark, values, half_up, half_even):
     row = agg.select(rounded_mean("s", "n").alias("up"),
                      rounded_mean("s", "n", half_even=True).alias("even")).collect()[0]
     assert (row.up, row.even) == (half_up, half_even)
+
+
+def test_top_distinct_with_many_copies_of_the_best_rows(spark):
+    from marquee.operators.grouping import top_k_distinct
+
+    # Made-up rows: the two best entries are repeated far more often than k.
+    rows = [("A", 9.9, 10.0, 2000)] * 300 + [("B", 9.8, 5.0, 2001)] * 200 + [
+        (f"T{i}", 5.0 + i / 100, float(i), 1990 + i % 20) for i in range(100)] + [
+        (None, 9.8, 5.0, 2001), ("C", None, None, None)]
+    df = spark.createDataFrame(rows, "title string, rating_score double, rating_count double, "
+                                     "year int").repartition(5)
+    order = [F.desc_nulls_last("rating_score"), F.desc_nulls_last("rating_count"),
+             F.asc_nulls_last("title"), F.asc_nulls_last("year")]
+    cols = ["title", "rating_score", "rating_count", "year"]
+    got = [tuple(r) for r in top_k_distinct(df, cols, order, 10, first_try=4).collect()]
+    want = [tuple(r) for r in df.distinct().orderBy(*order).limit(10).collect()]
+    assert got == want and got[0][0] == "A" and got[1][0] == "B" and got[2][0] is None
+    everything = [tuple(r) for r in top_k_distinct(df, cols, order, 1000).collect()]
+    assert len(everything) == df.distinct().count()
