@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.workspace import ship_package
+from marquee.workspace import checkpoint_root, ship_package
 
 _TOTAL = "__tokens__"
 
@@ -62,6 +62,10 @@ def frequent_items(tokens: DataFrame, word: str = "word", support: float = 0.001
     schema = f"kind string, {word} string, count bigint"
     summaries = tokens.select(word).mapInPandas(_misra_gries(word, counters), schema)
     merged = summaries.groupBy("kind", word).agg(F.sum("count").alias("est_count"))
+    # The merged summaries (at most ``counters`` rows per task) are checkpointed,
+    # so the token total and the threshold read them without scanning the text again.
+    checkpoint_root(tokens.sparkSession)
+    merged = merged.checkpoint()
     total = merged.filter(F.col("kind") == _TOTAL).select("est_count")
     slack = 1.0 / (counters + 1)
     floor = total.scalar() * F.lit(support - slack)
