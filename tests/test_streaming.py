@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from marquee.streaming import jobs
+from marquee.streaming.tables import compact
 
 LINE_SCHEMA = ("line_id long, movie_id string, user_id long, posted_at timestamp, "
                "ingested_at timestamp, text string")
@@ -34,8 +35,13 @@ def test_word_counts_survive_restart(spark):
                                files_per_batch=1)
         if i == 0:
             jobs.word_count_stream(spark, landing, schema, f"{work}/counts", f"{work}/ckpt")
+        if i == 1:
+            assert compact(spark, f"{work}/counts", ["word"], ["count"]) is not None
     got = {r.word: r["count"] for r in jobs.read_word_counts(spark, f"{work}/counts").collect()}
     assert got == {"great": 3, "film": 3, "FILM": 2, "great!": 2}
+    compact(spark, f"{work}/counts", ["word"], ["count"])
+    again = {r.word: r["count"] for r in jobs.read_word_counts(spark, f"{work}/counts").collect()}
+    assert again == got
 
 
 def test_windowed_counts_drop_only_late_rows(spark):
