@@ -367,6 +367,19 @@ def movie_comment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("movie_id", "comments", "users", "title", "rating_score")
 
 
+def genre_weekly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre tag and crawl week (crawl_day div 7): occurrences and exact mean score.
+
+    Cleaning is that of ``catalog_clean``; every crawl counts, so the figures
+    follow how a tag's ratings move as movies are re-crawled week by week.
+    """
+    raw = _crawl(spark, tables_dir)
+    clean = keep_range(typed_catalog(raw), "rating_score", *SCORE_RANGE)
+    weekly = clean.withColumn("crawl_week", F.floor(F.col("crawl_day") / 7).cast("int"))
+    tags = explode_tags(weekly, "genres", "genre", keep=["rating_score", "crawl_week"])
+    return group_stats(tags, ["genre", "crawl_week"])
+
+
 # DuckDB SQL stating what the queries above return, over a view named movie_crawl;
 # the tests compare each query with it.
 
@@ -641,3 +654,15 @@ latest AS (
     FROM movie_crawl WHERE movie_id IS NOT NULL) WHERE rn = 1)
 SELECT p.movie_id, p.comments, p.users, l.title, {_number('l.rating_score')} AS rating_score
 FROM per_movie p LEFT JOIN latest l ON p.movie_id = l.movie_id"""
+
+GENRE_WEEKLY_RATINGS_SQL = f"""WITH typed AS (
+  SELECT {_number('rating_score')} AS rating_score,
+         CASE WHEN genres IS NULL OR genres = '[]' THEN 'Unknown' ELSE genres END AS genres,
+         CAST(crawl_day // 7 AS INTEGER) AS crawl_week
+  FROM movie_crawl WHERE movie_id IS NOT NULL),
+tags AS (
+  SELECT genre, crawl_week, rating_score
+  FROM typed, unnest(string_split(genres, '/')) AS t(genre)
+  WHERE rating_score BETWEEN 1 AND 10 AND genre <> '')
+SELECT genre, crawl_week, COUNT(*) AS count, {_MEAN} AS avg_rating
+FROM tags GROUP BY genre, crawl_week"""

@@ -37,6 +37,7 @@ CASES = {
     "catalog_value_validation": (q.catalog_value_validation,
                                  q.CATALOG_VALUE_VALIDATION_SQL, False),
     "movie_comment_counts": (q.movie_comment_counts, q.MOVIE_COMMENT_COUNTS_SQL, False),
+    "genre_weekly_ratings": (q.genre_weekly_ratings, q.GENRE_WEEKLY_RATINGS_SQL, False),
 }
 
 
