@@ -60,3 +60,31 @@ def test_csv_parser_equals_python_csv(spark, files):
         for r, e in zip(mine, expected):
             padded = (e + [None, None, None])[:3]
             assert [r.a, r.b, r.c] == padded
+
+
+SCORES = st.lists(st.integers(min_value=-1000, max_value=1000).map(lambda c: c / 100),
+                  min_size=1, max_size=12)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(SCORES, min_size=1, max_size=40))
+def test_rounded_means_equal_decimal_arithmetic(spark, groups):
+    from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+
+    from pyspark.sql import functions as F
+
+    from marquee.functions.parsing import decimal_sum, mean_of, rounded_mean
+
+    rows = [(g, v) for g, values in enumerate(groups) for v in values]
+    df = spark.createDataFrame(rows, "g int, x double")
+    agg = df.groupBy("g").agg(decimal_sum("x").alias("s"), F.count("x").alias("n"))
+    got = {r.g: (r.up, r.even, r.mean) for r in agg.select(
+        "g", rounded_mean("s", "n").alias("up"),
+        rounded_mean("s", "n", half_even=True).alias("even"),
+        mean_of("s", "n").alias("mean")).collect()}
+    for g, values in enumerate(groups):
+        exact = sum(Decimal(str(v)) for v in values) / Decimal(len(values))
+        cent = Decimal("0.01")
+        assert got[g][0] == float(exact.quantize(cent, rounding=ROUND_HALF_UP))
+        assert got[g][1] == float(exact.quantize(cent, rounding=ROUND_HALF_EVEN))
+        assert abs(got[g][2] - float(exact)) < 1e-9
