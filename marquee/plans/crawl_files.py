@@ -104,10 +104,13 @@ def ingest_files(files: DataFrame, catalog_path: str, quarantine_path: str) -> I
     records = parse_csv_bodies(fresh.select("file_id", "file_name", "body"), "body",
                                keep=["file_id", "file_name"], columns=CATALOG_FIELDS).persist()
     good = records.filter(~F.col("malformed") & F.col("movie_id").isNotNull())
-    good.select("file_name", "file_id", "record_no", *CATALOG_FIELDS) \
-        .write.mode("append").parquet(catalog_path)
+    # The catalogue append comes last and records which files are loaded, so a
+    # run stopped between the two writes reloads its files; at worst their
+    # quarantine rows repeat, recognisable by (file_id, record_no).
     records.filter("malformed").select("file_id", "record_no", "field_count") \
         .write.mode("append").parquet(quarantine_path)
+    good.select("file_name", "file_id", "record_no", *CATALOG_FIELDS) \
+        .write.mode("append").parquet(catalog_path)
     counts = records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("malformed").alias("malformed"),
