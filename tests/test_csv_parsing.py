@@ -111,3 +111,16 @@ def test_csv_round_trip_keeps_null_and_empty(spark):
         "movie_id", "title", "CAST(year AS INT) AS year", "CAST(rating_score AS DOUBLE)",
         "CAST(rating_count AS DOUBLE)", "genres")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_corrupt_records_and_lines_from_files(spark):
+    from marquee.sources.csv_text import corrupt_records, read_lines
+
+    folder = tempfile.mkdtemp(prefix="csv-files-")
+    # Made-up file: one good record, one short, one long, one with a quoted line break.
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write('a,b,c\n1,x,y\n2,x\n3,x,y,z\n4,"two\nlines",z\n')
+    bad = corrupt_records(spark, folder, ["a", "b", "c"])
+    assert sorted(r[0].split(",")[0] for r in bad.collect()) == ["2", "3"]
+    lines = read_lines(spark, os.path.join(folder, "part.csv"))
+    assert lines.columns == ["text"] and lines.count() == 6
