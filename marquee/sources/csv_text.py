@@ -73,7 +73,8 @@ def parse_csv_bodies(files: DataFrame, body: str = "body", keep: Sequence[str] =
     parsed = files.select(*keep, _split_records(F.col(body)).alias("_records"))
     parsed = parsed.select(
         *keep,
-        F.transform(_split_fields(F.element_at("_records", 1)), _unquote).alias("_header"),
+        F.transform(_split_fields(F.try_element_at("_records", F.lit(1))), _unquote)
+        .alias("_header"),
         F.posexplode(F.slice("_records", 2, F.greatest(F.size("_records"), F.lit(1))))
         .alias("_pos", "_record"))
     if columns is None:
@@ -93,7 +94,8 @@ def parse_csv_bodies(files: DataFrame, body: str = "body", keep: Sequence[str] =
 
 def header_fields(files: DataFrame, body: str = "body") -> DataFrame:
     """The header line of every file, one row per (file, position, name)."""
-    header = F.transform(_split_fields(F.element_at(_split_records(F.col(body)), 1)), _unquote)
+    first = F.try_element_at(_split_records(F.col(body)), F.lit(1))
+    header = F.transform(_split_fields(first), _unquote)
     return files.select(*[c for c in files.columns if c != body],
                         F.posexplode(header).alias("_pos", "column_name")) \
         .withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")

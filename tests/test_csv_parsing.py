@@ -21,6 +21,8 @@ HEADER = "movie_id,title,year,rating_score,rating_count,collect_count,genres,dir
 def python_records(file_id, body):
     text = body[1:] if body.startswith("﻿") else body
     rows = list(csv.reader(io.StringIO(text, newline="")))
+    if not rows:
+        return []
     header, out = rows[0], []
     for i, rec in enumerate(rows[1:], start=1):
         vals = [v if v != "" else None for v in rec]
@@ -50,6 +52,7 @@ def test_parser_edge_cases(spark):
         HEADER + "\n6,t,,,,,,,\n7,t,,,,,,,,",
         HEADER + "\n",
         HEADER,
+        "",
     ]
     files = spark.createDataFrame(list(enumerate(bodies)), "file_id long, body string")
     actual = rows_of_spark(parse_csv_bodies(files, columns=q.CATALOG_FIELDS))
