@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -72,12 +73,16 @@ class CatalogReport:
 def catalog_report(spark: SparkSession, csv_path: str, cache: bool = True) -> CatalogReport:
     """The catalogue analysis: every answer computed from one read of the CSV folder.
 
-    The cleaned rows are cached (when ``cache``) because five answers read
-    them, and are exposed to SQL as the views ``movies`` and ``movies_exploded``.
+    The parsed keyed rows and the cleaned rows are cached (when ``cache``)
+    because several answers read them; the cleaned rows are exposed to SQL as
+    the views ``movies`` and ``movies_exploded``.
     """
     raw = read_csv(spark, csv_path).select(*CATALOG_FIELDS)
     keyed = raw.filter(F.col("movie_id").isNotNull())
-    clean = clean_catalog(raw)
+    if cache:
+        # One parse of the files feeds the preview, the profile and the cleaning.
+        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean_catalog(keyed)
     if cache:
         clean = clean.cache()
     register_views(clean)
