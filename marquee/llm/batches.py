@@ -17,27 +17,28 @@ SAMPLE_STEPS = 1_000_000
 
 
 def append_columns(df: DataFrame, text: str, added: str,
-                   compute: Callable[[Sequence[str | None]], Sequence]) -> DataFrame:
+                   compute: Callable[..., Sequence], also: Sequence[str] = ()) -> DataFrame:
     """``df`` with the columns of DDL ``added``, computed from column ``text``.
 
-    ``compute`` gets a slice of texts and returns one array or list for each added
-    column. Other columns pass through; one with an added name is replaced. Select
+    ``compute`` gets a slice of texts, and of each column in ``also``, and returns one
+    array or list for each added column. Other columns pass through; one with an added name is replaced. Select
     the columns you need first, as Spark cannot prune below this step.
     """
     ship_package(df.sparkSession)
     new = StructType.fromDDL(added)
     kept = [c for c in df.columns if c not in new.fieldNames() or c == text]
     names = [f"_{i}" for i in range(len(kept))]
-    at = kept.index(text)
+    at, others = kept.index(text), [kept.index(c) for c in also]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(at).to_pylist()
             for lo, hi in slices(texts):
                 part = batch.slice(lo, hi - lo)
+                more = [part.column(i).to_pylist() for i in others]
                 yield pa.RecordBatch.from_arrays(
                     part.columns + [v if isinstance(v, pa.Array) else pa.array(v)
-                                    for v in compute(texts[lo:hi])],
+                                    for v in compute(texts[lo:hi], *more)],
                     names + new.fieldNames())
 
     source = df.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(kept, names, strict=True)))
