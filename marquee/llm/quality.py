@@ -178,7 +178,7 @@ def score_quality(docs: DataFrame, models: tuple[View, View] | None) -> DataFram
         words = hash_words(texts)
         content = models[0].odds(content_view(words))
         meta = models[1].odds(metadata_view(texts, words, (sources, langs)))
-        return [1 / (1 + np.exp(-odds)) for odds in (content + meta, content, meta)]
+        return [1 / (1 + np.exp(-odds.astype(float))) for odds in (content + meta, content, meta)]
 
     return append_columns(docs, "text", "quality double, content_quality double, "
                           "metadata_quality double", score, also=("source", "lang"))

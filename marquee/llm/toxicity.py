@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,7 +128,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         chance = np.zeros(len(texts))
         spans = [[None] * len(texts) for _ in range(3)]
         if not len(words.hashes):
-            return [chance, *(_column(s) for s in spans)]
+            return [chance, *map(pa.array, spans, (pa.int64(), pa.int64(), pa.float64()))]
         number = sentences(words)
         owner = words.text_of
         new = np.flatnonzero(np.concatenate(
@@ -151,17 +152,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             spans[0][at] = int(words.starts[new[i]] - begin)
             spans[1][at] = int(words.ends[last[i]] - begin)
             spans[2][at] = float(1 / (1 + np.exp(-logit[i])))
-        return [chance, *(_column(s) for s in spans)]
+        return [chance, *map(pa.array, spans, (pa.int64(), pa.int64(), pa.float64()))]
 
     return append_columns(docs, text, "toxicity double, worst_start long, worst_end long, "
                                       "worst_score double", score)
 
 
-def _column(values: list) -> pd.Series:
-    return pd.Series(values, dtype="Float64" if any(isinstance(v, float) for v in values)
-                     else "Int64")
-
-
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels of four fifths of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
