@@ -16,6 +16,13 @@ from marquee.workspace import ship_package
 SAMPLE_STEPS = 1_000_000
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, to bound what a task turns into objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def append_columns(df: DataFrame, text: str, added: str,
                    compute: Callable[..., Sequence], also: Sequence[str] = ()) -> DataFrame:
     """``df`` with the columns of DDL ``added``, computed from column ``text``.
@@ -31,7 +38,7 @@ def append_columns(df: DataFrame, text: str, added: str,
     at, others = kept.index(text), [kept.index(c) for c in also]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(at).to_pylist()
             for lo, hi in slices(texts):
                 part = batch.slice(lo, hi - lo)

@@ -123,16 +123,20 @@ def _search(texts, groups: list[Items]):
         runs = np.diff(bounds)
         last = np.repeat(bounds[1:], runs)
         text_of = np.repeat(np.arange(len(texts)), runs)
+        # Sums are only needed where a window can hold a shingle of some item.
+        reach, every = max(g.length for g in own), np.arange(len(hashes))
+        near = hits[np.minimum(every + reach, len(hashes))] > hits[np.maximum(every - reach, 0)]
+        place = np.concatenate([[0], np.cumsum(near)])
         sums = np.concatenate([np.zeros((1, 64), np.int32),
-                               np.cumsum(signed_bits(hashes), axis=0, dtype=np.int32)])
+                               np.cumsum(signed_bits(hashes[near]), axis=0, dtype=np.int32)])
         for items in own:
-            start = np.arange(len(hashes))
+            start = every
             end = np.minimum(start + items.length, last)
             full = (end - start == items.length) | (start == bounds[text_of])
             # A window without any item's shingle has similarity 0.
             start = start[full & (hits[end] > hits[start]) & (counts[text_of] >= size)]
             end = np.minimum(start + items.length, last[start])
-            window, item = _within_radius(simhash(sums[end] - sums[start]), items)
+            window, item = _within_radius(simhash(sums[place[end]] - sums[place[start]]), items)
             for w, i in zip(window.tolist(), item.tolist(), strict=True):
                 a, b = int(start[w]), int(end[w])
                 score = likeness(hashes[a:b], items.shingles[i])

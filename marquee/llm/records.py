@@ -21,13 +21,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import find
+from marquee.llm.batches import find, small_batches
 from marquee.llm.wordhash import hash_words, slices
 from marquee.sources.tables import read_table
 from marquee.workspace import checkpoint_root, ship_package
 
 END_OF_TEXT = 1
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 READ_BYTES = 8_000_000
 WORDS_AT_ONCE = 1000
 
@@ -164,7 +164,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end: int = END_O
         store, root = _filesystem(records)
         encoder, name, out, offset = _encoder(tokenizer), f"{uuid.uuid4().hex}.rec", None, 0
         tail = struct.pack("<I", end)
-        for batch in batches:
+        for batch in small_batches(batches):
             part, keys, texts = (c.to_pylist() for c in batch.columns)
             if out is None:
                 store.create_dir(root, recursive=True)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import small_batches
 from marquee.llm.components import connected_components, written
 from marquee.llm.wordhash import distinct_sets, hash_words, mix, shingles, slices
 from marquee.sources.tables import read_table
@@ -29,9 +30,9 @@ PERCENT = 75
 # Sets above this size always use inverted lists.
 MOST_SMALL = 64
 GROUP_SETS = 1024
-REMEMBERED_SETS = 500_000
-# Bits of the filter that tells tasks which sets met another: a fixed 16 MB.
-FILTER_BITS = 2 ** 27
+REMEMBERED_SETS = 200_000
+# Bits of the filter that tells tasks which sets met another: a fixed 8 MB.
+FILTER_BITS = 2 ** 26
 
 
 def least_overlap(size):
@@ -60,7 +61,7 @@ def _sets(texts) -> Iterator[tuple[np.ndarray, int]]:
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each shingle in the prefix of each set; a task sends equal sets once."""
     seen: set[int] = set()
-    for batch in batches:
+    for batch in small_batches(batches):
         ids, sizes, prefixes, held = [], [], [], 0
         for found, whole in _sets(batch.column(0).to_pylist()):
             size = len(found)
@@ -198,7 +199,7 @@ def _check_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
 
-    for batch in batches:
+    for batch in small_batches(batches):
         for lead, part, one, settled, found in zip(*(c.to_pylist() for c in batch.columns),
                                                    strict=True):
             if (lead, part) != group:
@@ -264,7 +265,7 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, sent = wanted.value, set()
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, ids, sets = [], [], []
             for found, whole in _sets(batch.column(1).to_pylist()):
                 place = whole & (FILTER_BITS - 1)

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 # Characters handled together; a longer text forms a slice of its own.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 300_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
