@@ -90,23 +90,11 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
-def top_k_distinct(df: DataFrame, columns: Sequence[str], order: Sequence[Column], k: int,
-                   first_try: int | None = None) -> DataFrame:
-    """The first ``k`` distinct rows of ``columns`` under ``order``, without deduplicating all rows.
-
-    ``order`` must rank every distinct row (all ``columns`` appear in it), so
-    copies of a row are adjacent once sorted and the first ``k`` distinct rows
-    lie among the first K sorted rows as soon as those hold ``k`` distinct
-    ones. A bounded top-K (each task keeps K rows, no full shuffle) is taken,
-    doubling K until that holds or every row is included, so the answer is
-    exact however many copies the best rows have.
+def top_k_distinct(df: DataFrame, columns: Sequence[str], order: Sequence[Column], k: int
+                   ) -> DataFrame:
+    """The first ``k`` distinct rows of ``columns`` under ``order``.
+
+    Copies are removed in every task before the shuffle, and each task then passes on
+    at most ``k`` rows.
     """
-    rows = df.select(*columns)
-    size = first_try or 4 * k
-    while True:
-        head = rows.orderBy(*order).limit(size)
-        found = head.agg(F.count(F.lit(1)).alias("n"),
-                         F.count_distinct(F.struct(*columns)).alias("d")).collect()[0]
-        if found.d >= k or found.n < size:
-            return head.distinct().orderBy(*order).limit(k)
-        size *= 2
+    return df.select(*columns).distinct().orderBy(*order).limit(k)

@@ -106,24 +106,30 @@ def read_hourly_word_counts(spark: SparkSession, table: str) -> DataFrame:
 def windowed_word_stream(spark: SparkSession, source: str, schema: StructType, output: str,
                          checkpoint: str, lateness: str = "1 hour",
                          files_per_batch: int | None = None) -> None:
-    """Hourly token counts by posting time, final once a window closes.
+    """Hourly token counts by posting time, without lines that arrive too late.
 
-    The watermark trails the latest posting time seen by ``lateness``; rows
-    that arrive after their window's end has fallen behind the watermark are
-    dropped, and each closed window is appended once to the Parquet folder
-    ``output`` (window_start, word, count).
+    A line is late if it was ingested ``lateness`` or more after the end of its hour,
+    whatever file or batch brings it. The watermark only bounds the state: lines in
+    arrival order reach it before their hour is let go. See
+    ``read_windowed_word_counts``.
     """
+    limit = hourly_windows("posted_at") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
     lines = arriving_files(spark, source, schema, files_per_batch) \
-        .withWatermark("posted_at", lateness)
+        .filter(F.col("ingested_at") < limit).withWatermark("posted_at", lateness)
     tokens = tokenize(lines, "text", keep=["posted_at"])
     counts = tokens.groupBy(F.window("posted_at", "1 hour"), "word") \
         .agg(F.count(F.lit(1)).alias("count"))
     out = counts.select(F.col("window.start").alias("window_start"), "word", "count")
-    writer = (out.writeStream.outputMode("append").format("parquet")
-              .option("path", output).option("checkpointLocation", checkpoint))
+    writer = (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, output)))
     run_until_caught_up(writer)
 
 
+def read_windowed_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Current counts kept by ``windowed_word_stream``, open hours included."""
+    return latest_values(spark, table, ["window_start", "word"], ["count"])
+
+
 def _ingest_batch(root: str):
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -11,11 +11,11 @@ Layout under ``root``:
 * ``days/crawl_day=<d>``   - each applied day's batch, reduced to its latest
   record per movie (overwritten when a day is applied again)
 * ``table/version=<k>``    - the keyed table after the k-th merge
-* ``progress``             - one row per merge: version and the last day it covers
+* ``progress``             - one row per merge: version and the days it applied
 
 A merge writes the pending days (all in one job), folds them into the previous
-version, and records its progress last, so a run stopped anywhere resumes from
-the first day after the last recorded merge.
+version, and records its progress last, so a run stopped anywhere resumes with
+every day that no recorded merge has applied.
 """
 
 from __future__ import annotations
@@ -51,53 +51,43 @@ def current_table(spark, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/table/version={last.version}")
 
 
-def applied_through(spark, root: str) -> int | None:
-    """The last crawl day covered by a completed merge, or None."""
-    last = _progress(spark, root)
-    return None if last is None else last.through_day
+def applied_days(spark, root: str) -> set[int]:
+    """The crawl days that completed merges have applied."""
+    done = read_table_or_none(spark, f"{root}/progress")
+    return set() if done is None else {d for row in done.select("days").collect() for d in row.days}
 
 
-def merge_days(rows: DataFrame, root: str, days: Sequence[int] | None = None) -> int | None:
+def merge_days(rows: DataFrame, root: str, days: Sequence[int] | None = None) -> list[int]:
     """Merge crawl-day batches of ``rows`` (keyed movie_crawl rows) into the table at ``root``.
 
-    ``days`` lists the days to apply; by default every day after the last
-    merged one, which resumes an interrupted catch-up. Returns the last day
-    the table now covers.
+    ``days`` lists the days to apply; by default every day not applied yet, which
+    resumes an interrupted catch-up however the earlier days were chosen. Returns the
+    days applied by this call.
     """
     spark = rows.sparkSession
     last = _progress(spark, root)
-    through = None if last is None else last.through_day
     keyed = rows.filter(F.col(KEY).isNotNull())
-    if days is not None:
-        pending = keyed.filter(F.col(DAY).isin(list(days)))
-    elif through is not None:
-        pending = keyed.filter(F.col(DAY) > through)
-    else:
-        pending = keyed
-    newest_day = pending.agg(F.max(DAY)).collect()[0][0]
-    if newest_day is None:
-        return through
+    pending = keyed.filter(F.col(DAY).isin(list(days)) if days is not None
+                           else ~F.col(DAY).isin(list(applied_days(spark, root))))
+    found = sorted(r[0] for r in pending.select(DAY).distinct().collect())
+    if not found:
+        return []
     reduced = pending.groupBy(DAY, KEY).agg(
         F.max(F.struct(F.col(TIME).alias(TIME), *[F.col(c).alias(c) for c in FIELDS]))
         .alias("_r"))
     (reduced.select(DAY, KEY, *[F.col(f"_r.{c}").alias(c) for c in (TIME, *FIELDS)])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(f"{root}/days"))
-    applied = spark.read.parquet(f"{root}/days")
-    if days is not None:
-        applied = applied.filter(F.col(DAY).isin(list(days)))
-    elif through is not None:
-        applied = applied.filter(F.col(DAY) > through)
+    applied = spark.read.parquet(f"{root}/days").filter(F.col(DAY).isin(found))
     incoming = applied.select(KEY, *FIELDS, TIME)
     previous = current_table(spark, root)
     combined = incoming if previous is None else previous.unionByName(incoming)
     merged = latest_per_key(combined, KEY, TIME, FIELDS)
     version = 1 if last is None else last.version + 1
     merged.write.mode("overwrite").parquet(f"{root}/table/version={version}")
-    now_through = newest_day if through is None else max(through, newest_day)
-    spark.createDataFrame([(version, now_through)], "version int, through_day int") \
+    spark.createDataFrame([(version, found)], "version int, days array<int>") \
         .write.mode("append").parquet(f"{root}/progress")
-    return now_through
+    return found
 
 
 def catalog_upsert_merge(spark, tables_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def test_top_distinct_with_many_copies_of_the_best_rows(spark):
     order = [F.desc_nulls_last("rating_score"), F.desc_nulls_last("rating_count"),
              F.asc_nulls_last("title"), F.asc_nulls_last("year")]
     cols = ["title", "rating_score", "rating_count", "year"]
-    got = [tuple(r) for r in top_k_distinct(df, cols, order, 10, first_try=4).collect()]
+    got = [tuple(r) for r in top_k_distinct(df, cols, order, 10).collect()]
     want = [tuple(r) for r in df.distinct().orderBy(*order).limit(10).collect()]
     assert got == want and got[0][0] == "A" and got[1][0] == "B" and got[2][0] is None
     everything = [tuple(r) for r in top_k_distinct(df, cols, order, 1000).collect()]

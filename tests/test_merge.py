@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from marquee.plans import catalog
-from marquee.streaming.merge import applied_through, current_table, merge_days
+from marquee.streaming.merge import applied_days, current_table, merge_days
 from tests.conftest import tables_dir
 from tests.rowcompare import assert_same_rows, rows_of_spark
 
@@ -25,13 +25,13 @@ def test_daily_merges_restart_and_rerun(spark):
     root = tempfile.mkdtemp(prefix="merge-")
     for day in days[:3]:
         merge_days(rows, root, [day])
-    assert applied_through(spark, root) == days[2]
+    assert applied_days(spark, root) == set(days[:3])
     before = rows_of_spark(current_table(spark, root))
     merge_days(rows, root, [days[1]])
     assert_same_rows(rows_of_spark(current_table(spark, root)), before)
     # A later day applied out of order, then a resumed catch-up of everything left.
     merge_days(rows, root, [days[-1]])
-    merge_days(rows, root, [d for d in days if d not in days[:3] and d != days[-1]])
+    assert merge_days(rows, root) == days[3:-1]
     assert_same_rows(rows_of_spark(current_table(spark, root)),
                      rows_of_spark(catalog.catalog_latest_records(spark, folder)))
-    assert merge_days(rows, root) == days[-1]
+    assert merge_days(rows, root) == []

@@ -60,10 +60,10 @@ def test_windowed_counts_drop_only_late_rows(spark):
         _lines(spark, rows).coalesce(1).write.mode("append").parquet(landing)
         jobs.windowed_word_stream(spark, landing, schema, f"{work}/out", f"{work}/ckpt",
                                   lateness="1 hour", files_per_batch=1)
-    out = spark.read.parquet(f"{work}/out")
+    out = jobs.read_windowed_word_counts(spark, f"{work}/out")
     got = {(r.window_start.hour, r.word): r["count"] for r in out.collect()}
     assert got[(10, "a")] == 1 and got[(10, "b")] == 1
-    assert (10, "late") not in got
+    assert got[(16, "c")] == 1 and (10, "late") not in got
     assert out.filter(F.col("word") == "late").count() == 0
 
 
