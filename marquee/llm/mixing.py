@@ -17,6 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.components import written
 from marquee.sources.tables import read_table
 
 BLOCK_WORDS = 128
@@ -121,7 +122,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: i
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", size.alias("size"))
+    # Several steps read the sizes; the texts are counted once.
+    sized = written(docs.select("doc_id", "source", size.alias("size")), "sizes")
     sources = source_targets(sized, weights, passes)
     if sources.empty:
         return sized.selectExpr("doc_id", "source", "size", "size AS source_size",
