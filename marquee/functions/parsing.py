@@ -62,14 +62,25 @@ def replace_sentinels(c: str | Column, sentinels, value: str) -> Column:
     return F.when(col.isNull() | col.isin(list(sentinels)), F.lit(value)).otherwise(col)
 
 
+# Groups with a value of this size or more take their mean in double precision.
+EXACT_BELOW = 1e15
+
+
 def decimal_sum(c: str | Column) -> Column:
     """Exact sum of a double column: each value becomes DECIMAL(38, 10) first.
 
     Double sums depend on the order rows are added, so they change with the
     number of partitions. Decimal sums do not, which keeps means, their
-    rounding and any ordering on them repeatable on any cluster size.
+    rounding and any ordering on them repeatable on any cluster size. Values of
+    ``EXACT_BELOW`` or more stay out; see ``sums_exactly``.
     """
-    return F.sum(_col(c).try_cast("decimal(38,10)"))
+    small = F.when(F.abs(_col(c)) < EXACT_BELOW, _col(c))
+    return F.sum(small.try_cast("decimal(38,10)"))
+
+
+def sums_exactly(c: str | Column) -> Column:
+    """Whether ``decimal_sum`` holds every value of the group."""
+    return F.coalesce(F.max(F.abs(_col(c))) < EXACT_BELOW, F.lit(True))
 
 
 def mean_of(total: str, count: str) -> Column:

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.parsing import decimal_sum, mean_of, rounded_mean
+from marquee.functions.parsing import decimal_sum, mean_of, rounded_mean, sums_exactly
 
 # Rounding modes for a group mean: None keeps it unrounded.
 HALF_UP = "half_up"
@@ -31,6 +31,7 @@ def group_stats(df: DataFrame, keys: Sequence[str], measure: str = "rating_score
 
     The mean comes from an exact decimal sum, so it does not depend on how rows
     are partitioned, and ``rounding`` rounds it from the exact quotient.
+    A group holding values of 1e15 or more gets its plain double mean instead.
     Rows whose measure is NULL count but do not enter the mean. ``extra``
     aggregations (by output name) are computed in the same pass and follow the mean.
     """
@@ -38,12 +39,15 @@ def group_stats(df: DataFrame, keys: Sequence[str], measure: str = "rating_score
         F.count(F.lit(1)).alias("count"),
         decimal_sum(measure).alias("_sum"),
         F.count(measure).alias("_n"),
+        sums_exactly(measure).alias("_exact"),
+        F.avg(measure).alias("_avg"),
         *[c.alias(name) for name, c in (extra or {}).items()],
     )
     if rounding is None:
         mean = mean_of("_sum", "_n")
     else:
         mean = rounded_mean("_sum", "_n", digits, half_even=(rounding == HALF_EVEN))
+    mean = F.when(F.col("_exact"), mean).otherwise(F.col("_avg"))
     return agg.select(*keys, "count", F.when(F.col("_n") > 0, mean).alias(mean_name),
                       *(extra or {}))
 

@@ -1,76 +1,27 @@
-"""Bounded-memory summaries: frequent items and distinct counts.
-
-Frequent items use the Misra-Gries summary. Every task folds its Arrow batches
-into at most ``counters`` (word, count) pairs (exact counts of up to half a million
-buffered tokens are folded in at a time); the summaries of all tasks are
-then added up by a Spark aggregation. Each summed count is at most the true
-count and at least the true count minus ``N / (counters + 1)``, where ``N`` is
-the number of tokens, because the per-task errors add up to no more than that
-(Agarwal et al., "Mergeable Summaries", 2012). Memory per task is bounded by
-``counters`` plus the buffer, however the words are distributed.
-"""
+"""Bounded-memory summaries: frequent items and distinct counts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.workspace import checkpoint_root, ship_package
-
-_TOTAL = "__tokens__"
-
-
-def _misra_gries(word: str, counters: int, buffer_rows: int = 500_000):
-    def fold(kept: pd.Series, words: list) -> pd.Series:
-        counts = pd.concat(words, ignore_index=True).value_counts()
-        kept = kept.add(counts, fill_value=0).astype("int64")
-        if len(kept) > counters:
-            cut = kept.nlargest(counters + 1).iloc[-1]
-            kept = kept[kept > cut] - cut
-        return kept
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        seen, pending, waiting = 0, [], 0
-        for batch in batches:
-            words = batch[word]
-            seen += len(words)
-            pending.append(words)
-            waiting += len(words)
-            if waiting >= buffer_rows:
-                kept, pending, waiting = fold(kept, pending), [], 0
-        if pending:
-            kept = fold(kept, pending)
-        yield pd.DataFrame({"kind": "word", word: kept.index.astype(str),
-                            "count": kept.values.astype("int64")})
-        yield pd.DataFrame({"kind": [_TOTAL], word: [None], "count": [seen]})
-    return summarize
-
 
 def frequent_items(tokens: DataFrame, word: str = "word", support: float = 0.001,
                    counters: int = 10000) -> DataFrame:
-    """Words that may reach ``support`` of all tokens, with Misra-Gries estimates.
+    """Words that may reach ``support`` of all tokens, with estimated counts.
 
-    Returns ``word`` and ``est_count``. Every word with count >= support * N is
-    reported; a reported word's count is at least (support - 1 / (counters + 1)) * N;
-    estimates undercount by at most N / (counters + 1).
+    Returns ``word`` and ``est_count``. Every task keeps a sketch of about ``counters``
+    words, and the sketches are merged. An estimate is never below the true count and
+    exceeds it by at most ``3.5 * 0.75 / counters`` of all tokens, so no word that
+    reaches ``support`` is missed.
     """
-    ship_package(tokens.sparkSession)
-    schema = f"kind string, {word} string, count bigint"
-    summaries = tokens.select(word).mapInPandas(_misra_gries(word, counters), schema)
-    merged = summaries.groupBy("kind", word).agg(F.sum("count").alias("est_count"))
-    # The merged summaries (at most ``counters`` rows per task) are checkpointed,
-    # so the token total and the threshold read them without scanning the text again.
-    checkpoint_root(tokens.sparkSession)
-    merged = merged.checkpoint()
-    total = merged.filter(F.col("kind") == _TOTAL).select("est_count")
-    slack = 1.0 / (counters + 1)
-    floor = total.scalar() * F.lit(support - slack)
-    found = merged.filter((F.col("kind") == "word") & (F.col("est_count") >= floor))
-    return found.select(word, "est_count")
+    most = min(counters, ceil(2 / support))
+    found = tokens.agg(F.expr(f"approx_top_k(`{word}`, {most}, {counters})").alias("top"),
+                       F.count(word).alias("total"))
+    return found.select("total", F.inline("top").alias(word, "est_count")).where(
+        F.col("est_count") >= F.col("total") * support).select(word, "est_count")
 
 
 def distinct_estimate(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:

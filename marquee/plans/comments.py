@@ -81,6 +81,20 @@ def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(tokenize(lines, "text", keep=["window_start"]), keys=["window_start"])
 
 
+def movie_hourly_comment_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment lines and distinct commenters per movie and UTC hour of posting.
+
+    Shows bursts of discussion. Re-delivered lines count once. Lines are counted per
+    commenter first, so a busy movie is reduced in every task before it is gathered.
+    """
+    lines = _comments(spark, tables_dir).where("movie_id IS NOT NULL").select(
+        "line_id", "movie_id", "user_id", hourly_windows("posted_at").alias("hour_start")).distinct()
+    per_user = lines.groupBy("movie_id", "hour_start", "user_id").agg(
+        F.count(F.lit(1)).alias("lines"))
+    return per_user.groupBy("movie_id", "hour_start").agg(
+        F.sum("lines").alias("comments"), F.count(F.lit(1)).alias("commenters"))
+
+
 def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct tokens (about 1% error) and the exact token count."""
     est = distinct_estimate(comment_tokens(spark, tables_dir), "word", rsd=0.01)
@@ -90,8 +104,8 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heavy_hitter_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens reaching 0.1% of all tokens, found and counted in bounded memory per task.
 
-    With 10,000 counters per task, estimates undercount by at most 0.01% of all
-    tokens, and no word below 0.09% is reported.
+    With 10,000 counters per task, estimates exceed the true count by at most 0.03% of
+    all tokens, so no word below 0.07% is reported.
     """
     return frequent_items(comment_tokens(spark, tables_dir), support=0.001, counters=10000)
 
@@ -134,3 +148,8 @@ HOURLY_WORD_COUNTS_SQL = f"""SELECT CAST(date_trunc('hour', posted_at) AS TIMEST
        word, COUNT(*) AS count
 FROM (SELECT posted_at, unnest({_TOKENS}) AS word FROM comment_lines)
 GROUP BY 1, 2"""
+
+MOVIE_HOURLY_COMMENT_ACTIVITY_SQL = """SELECT movie_id,
+       CAST(date_trunc('hour', posted_at) AS TIMESTAMP) AS hour_start,
+       COUNT(DISTINCT line_id) AS comments, COUNT(DISTINCT user_id) AS commenters
+FROM comment_lines WHERE movie_id IS NOT NULL GROUP BY 1, 2"""

@@ -9,14 +9,15 @@ and position, so malformed records can be listed, counted and quarantined.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from marquee.sources.csv_text import header_fields, parse_csv_bodies
 from marquee.sources.tables import read_table
+from marquee.streaming.tables import read_table_or_none
 from marquee.workspace import checkpoint_root, new_folder
 
 log = logging.getLogger(__name__)
@@ -79,57 +80,88 @@ class IngestResult:
 
     catalog_path: str
     quarantine_path: str
+    history_path: str
     report: DataFrame
 
 
-def ingest_files(files: DataFrame, catalog_path: str, quarantine_path: str) -> IngestResult:
+def ingest_files(files: DataFrame, catalog_path: str, quarantine_path: str,
+                 history_path: str | None = None) -> IngestResult:
     """Append delivered files' records to a catalogue table, once per file name.
 
-    Well-formed keyed records go to ``catalog_path`` (Parquet, appended) as text
-    with file_name, file_id and record_no; malformed records go to
-    ``quarantine_path`` with their field count. Files whose name was already
-    delivered (earlier in this batch or in a previous run, as recorded in the
-    catalogue table) are skipped. Returns one report row per input file:
-    file_id, skipped, records, malformed, keyless, written.
+    Well-formed keyed records go to ``catalog_path`` as text with file_name, file_id and
+    record_no; malformed records go to ``quarantine_path`` with their field count.
+    ``history_path`` (by default beside the catalogue) gets every delivery once and
+    whether it was loaded, also for files without a usable record. Files whose name was
+    delivered before, in this run or an earlier one, are skipped. Returns one report row
+    per input file: file_id, skipped, records, malformed, keyless, written.
+
+    All rows carry the run's ``load_id``. The history is written last, so the rows of a
+    run that stopped halfway have an id it does not know; ``finished_rows`` omits them.
     """
     spark = files.sparkSession
-    try:
-        loaded = spark.read.parquet(catalog_path).select("file_name")
-    except AnalysisException:
-        loaded = None
-    # Checkpointed, so the report never re-reads the catalogue this run appends to.
+    history_path = history_path or f"{catalog_path}.history"
+    load_id = F.lit(uuid.uuid4().hex).alias("load_id")
+    history = read_table_or_none(spark, history_path)
+    # Checkpointed, so the report never re-reads the history this run appends to.
     checkpoint_root(spark)
-    marked = mark_redeliveries(files, loaded).checkpoint()
-    fresh = marked.filter(~F.col("skipped"))
-    records = parse_csv_bodies(fresh.select("file_id", "file_name", "body"), "body",
-                               keep=["file_id", "file_name"], columns=CATALOG_FIELDS).persist()
+    deliveries = files.select("file_id", "file_name", "fetched_at")
+    marked = mark_redeliveries(
+        deliveries, None if history is None else history.filter("loaded")).checkpoint()
+    fresh = files.select("file_id", "file_name", "body").join(
+        marked.filter(~F.col("skipped")), ["file_id"], "left_semi")
+    records = parse_csv_bodies(fresh, "body", keep=["file_id", "file_name"],
+                               columns=CATALOG_FIELDS).persist()
     good = records.filter(~F.col("malformed") & F.col("movie_id").isNotNull())
-    # The catalogue append comes last and records which files are loaded, so a
-    # run stopped between the two writes reloads its files; at worst their
-    # quarantine rows repeat, recognisable by (file_id, record_no).
-    records.filter("malformed").select("file_id", "record_no", "field_count") \
+    records.filter("malformed").select("file_id", "record_no", "field_count", load_id) \
         .write.mode("append").parquet(quarantine_path)
-    good.select("file_name", "file_id", "record_no", *CATALOG_FIELDS) \
+    good.select("file_name", "file_id", "record_no", *CATALOG_FIELDS, load_id) \
         .write.mode("append").parquet(catalog_path)
     counts = records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("malformed").alias("malformed"),
-        F.count_if(~F.col("malformed") & F.col("movie_id").isNull()).alias("keyless"))
+        F.count_if(~F.col("malformed") & F.col("movie_id").isNull()).alias("keyless")).checkpoint()
+    records.unpersist()
+    new = marked if history is None else marked.join(history, "file_id", "left_anti")
+    new.select("file_name", "file_id", "fetched_at", (~F.col("skipped")).alias("loaded"), load_id) \
+        .write.mode("append").parquet(history_path)
     report = (marked.select("file_id", "skipped").join(counts, "file_id", "left")
               .select("file_id", "skipped",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("records", "malformed", "keyless")]))
     report = report.withColumn("written", F.col("records") - F.col("malformed") - F.col("keyless"))
-    return IngestResult(catalog_path, quarantine_path, report)
+    return IngestResult(catalog_path, quarantine_path, history_path, report)
 
 
-def catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the delivered files into a fresh catalogue table and report per-file counts."""
+def finished_rows(spark: SparkSession, path: str, history_path: str) -> DataFrame:
+    """Rows of an ingest table without those of runs that stopped before their end."""
+    finished = spark.read.parquet(history_path).select("load_id").distinct()
+    return spark.read.parquet(path).join(finished, "load_id", "left_semi").drop("load_id")
+
+
+def ingest_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """Per file name: the loaded delivery, when it came, and how many later ones were skipped."""
+    loaded = F.min(F.when(F.col("loaded"), F.struct("fetched_at", "file_id"))).alias("first")
+    return spark.read.parquet(history_path).groupBy("file_name").agg(
+        loaded, F.count_if(~F.col("loaded")).alias("skipped")).select(
+        "file_name", "first.file_id", F.col("first.fetched_at").alias("first_loaded_at"), "skipped")
+
+
+def _ingest(spark: SparkSession, tables_dir: str) -> IngestResult:
     root = new_folder(spark, "catalog-ingest")
     result = ingest_files(_files(spark, tables_dir), f"{root}/catalog", f"{root}/quarantine")
     log.info("catalogue written to %s, quarantine to %s", result.catalog_path,
              result.quarantine_path)
-    return result.report
+    return result
+
+
+def catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the delivered files into a fresh catalogue table and report per-file counts."""
+    return _ingest(spark, tables_dir).report
+
+
+def catalog_ingest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each delivered file was first loaded, and how many later deliveries were skipped."""
+    return ingest_history(spark, _ingest(spark, tables_dir).history_path)
 
 
 # DuckDB SQL for the queries that need no CSV parsing: the per-file header check.
@@ -140,3 +172,8 @@ CATALOG_SCHEMA_SQL = """WITH heads AS (
 SELECT DISTINCT CAST(generate_subscripts(string_split(line, ','), 1) AS INTEGER) AS position,
        unnest(string_split(line, ',')) AS column_name, 'string' AS data_type
 FROM heads"""
+
+CATALOG_INGEST_HISTORY_SQL = """SELECT file_name, file_id, fetched_at AS first_loaded_at, n - 1 AS skipped
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY file_name) AS n,
+             row_number() OVER (PARTITION BY file_name ORDER BY fetched_at, file_id) AS place
+      FROM crawl_csv) WHERE place = 1"""

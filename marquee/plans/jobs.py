@@ -100,10 +100,13 @@ def catalog_report(spark: SparkSession, csv_path: str, cache: bool = True) -> Ca
 
 # Top ten genre tags by unrounded mean score over a view of rated rows (genres,
 # rating_score): tags split at '/', empty pieces dropped, means from exact
-# decimal sums, ties by tag in code-point order.
+# decimal sums (double means where a score reaches 1e15), ties by tag in code-point order.
 TOP_GENRES_SQL = """SELECT genre, count(1) AS count,
-       CAST(sum(try_cast(rating_score AS DECIMAL(38,10)))
-            / CAST(count(rating_score) AS DECIMAL(20,0)) AS DOUBLE) AS avg_rating
+       CASE WHEN max(abs(rating_score)) < 1e15
+            THEN CAST(sum(CASE WHEN abs(rating_score) < 1e15
+                               THEN try_cast(rating_score AS DECIMAL(38,10)) END)
+                      / CAST(count(rating_score) AS DECIMAL(20,0)) AS DOUBLE)
+            ELSE avg(rating_score) END AS avg_rating
 FROM {view} LATERAL VIEW explode(array_remove(split(genres, '/', -1), '')) tags AS genre
 GROUP BY genre
 ORDER BY avg_rating DESC, genre ASC

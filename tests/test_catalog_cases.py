@@ -124,3 +124,13 @@ def test_top_distinct_with_many_copies_of_the_best_rows(spark):
     assert got == want and got[0][0] == "A" and got[1][0] == "B" and got[2][0] is None
     everything = [tuple(r) for r in top_k_distinct(df, cols, order, 1000).collect()]
     assert len(everything) == df.distinct().count()
+
+
+def test_means_include_very_large_values(spark):
+    from marquee.operators.grouping import HALF_EVEN, group_stats
+
+    rows = [("a", 1e30), ("a", 4.0), ("b", 1e20), ("c", 6.5), ("c", 7.0)]
+    df = spark.createDataFrame(rows, "g string, rating_score double")
+    for rounding in (None, HALF_EVEN):
+        got = {r.g: r.avg_rating for r in group_stats(df, ["g"], rounding=rounding).collect()}
+        assert got == {"a": 5e29, "b": 1e20, "c": 6.75}

@@ -22,6 +22,8 @@ CASES = {
     "word_count_job": (q.word_count_job, q.WORD_COUNT_JOB_SQL, True),
     "top_words_per_movie": (q.top_words_per_movie, q.TOP_WORDS_PER_MOVIE_SQL, False),
     "hourly_word_counts": (q.hourly_word_counts, q.HOURLY_WORD_COUNTS_SQL, False),
+    "movie_hourly_comment_activity": (q.movie_hourly_comment_activity,
+                                      q.MOVIE_HOURLY_COMMENT_ACTIVITY_SQL, False),
 }
 
 
@@ -73,11 +75,13 @@ def test_frequent_items_with_few_counters_and_skew(spark):
     # Made-up tokens: one word holds a third of all rows, the rest are spread thin.
     words = ["hot"] * 3000 + [f"w{i % 997}" for i in range(6000)]
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(7)
-    got = {r.word: r.est_count for r in frequent_items(df, support=0.01, counters=50).collect()}
-    n = len(words)
-    assert "hot" in got and 3000 - n / 51 <= got["hot"] <= 3000
-    exact = Counter(words)
-    assert all(exact[w] >= (0.01 - 1 / 51) * n for w in got)
+    # There are twice as many distinct words as counters.
+    got = {r.word: r.est_count for r in frequent_items(df, support=0.01, counters=500).collect()}
+    n, exact = len(words), Counter(words)
+    slack = 3.5 * 0.75 / 500 * n
+    assert "hot" in got
+    assert all(exact[w] <= est <= exact[w] + slack for w, est in got.items())
+    assert all(exact[w] >= 0.01 * n - slack for w in got)
 
 
 def test_count_words_sums_to_tokens(spark):

@@ -102,6 +102,30 @@ def test_ingest_reports_and_tables(spark):
     assert spark.read.parquet(f"{root}/catalog").count() == written.count()
 
 
+def test_ingest_remembers_files_without_usable_records(spark):
+    # Made-up deliveries: a good file, one with only a short record, and a later copy of it.
+    head = ",".join(q.CATALOG_FIELDS) + "\n"
+    rows = [(1, "good", "2025-07-01", head + "1,a,1994,8,1,1,Drama,x,y\n"),
+            (2, "bad", "2025-07-02", head + "1,a\n"), (3, "bad", "2025-07-03", head + "1,a\n")]
+    files = spark.createDataFrame(rows, "file_id long, file_name string, day string, body string") \
+        .selectExpr("file_id", "file_name", "timestamp(day) AS fetched_at", "body")
+    root = tempfile.mkdtemp(prefix="ingest-")
+    paths = f"{root}/catalog", f"{root}/quarantine"
+    for part in ("file_id < 3", "true", "true"):
+        result = q.ingest_files(files.where(part), *paths)
+    history = {r.file_name: (r.file_id, r.skipped)
+               for r in q.ingest_history(spark, result.history_path).collect()}
+    assert history == {"good": (1, 0), "bad": (2, 1)}
+    assert all(r.skipped for r in result.report.collect())
+    assert [r.file_id for r in spark.read.parquet(paths[1]).collect()] == [2]
+    # Rows of a run that never reached the history are left out.
+    catalog = spark.read.parquet(paths[0])
+    catalog.selectExpr(*[c for c in catalog.columns if c != "load_id"], "'stopped' AS load_id") \
+        .write.mode("append").parquet(paths[0])
+    assert [r.file_id for r in
+            q.finished_rows(spark, paths[0], result.history_path).collect()] == [1]
+
+
 def test_csv_round_trip_keeps_null_and_empty(spark):
     # Made-up rows: NULL versus empty text, quotes, commas, line breaks, spaces, CJK.
     rows = [("1", "a \"b\", c", 1994, 8.5, None, ""), ("2", "", None, None, 3.0, None),
