@@ -151,3 +151,11 @@ def test_corrupt_records_and_lines_from_files(spark):
     assert sorted(r[0].split(",")[0] for r in bad.collect()) == ["2", "3"]
     lines = read_lines(spark, os.path.join(folder, "part.csv"))
     assert lines.columns == ["text"] and lines.count() == 6
+
+
+def test_ingest_history_matches_sql(spark):
+    folder = tables_dir("sf0.01")
+    expected = duck_for(folder).execute(q.CATALOG_INGEST_HISTORY_SQL).fetchall()
+    got = [(r.file_name, r.file_id, r.skipped)
+           for r in q.catalog_ingest_history(spark, folder).collect()]
+    assert sorted(got) == sorted((name, one, skipped) for name, one, _, skipped in expected)
