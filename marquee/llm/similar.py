@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ PERCENT = 75
 MOST_SMALL = 64
 GROUP_SETS = 1024
 REMEMBERED_SETS = 200_000
-# Bits of the filter that tells tasks which sets met another: a fixed 8 MB.
+# Bits of a filter that tells tasks which shingles or sets to send: a fixed 8 MB. A full
+# one sends more than needed and loses nothing.
 FILTER_BITS = 2 ** 26
 
 
@@ -58,26 +60,36 @@ def _sets(texts) -> Iterator[tuple[np.ndarray, int]]:
             yield found, int(whole.view(np.int64)[0])
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each shingle in the prefix of each set; a task sends equal sets once."""
-    seen: set[int] = set()
-    for batch in small_batches(batches):
-        ids, sizes, prefixes, held = [], [], [], 0
-        for found, whole in _sets(batch.column(0).to_pylist()):
-            size = len(found)
-            if size > 1 and whole not in seen:
-                seen.add(whole)
-                ids.append(whole)
-                sizes.append(size)
-                prefixes.append(found[:size - least_overlap(size) + shared_prefix(size)])
-                held += len(prefixes[-1])
-            if held > 500_000:
+def _prefixes(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    """A row for each shingle in the prefix of each set; a task sends equal sets once.
+
+    With a filter ``wanted``, shingles outside it stay out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in small_batches(batches):
+            ids, sizes, prefixes, held = [], [], [], 0
+            for found, whole in _sets(batch.column(0).to_pylist()):
+                size = len(found)
+                if size > 1 and whole not in seen:
+                    seen.add(whole)
+                    prefix = found[:size - least_overlap(size) + shared_prefix(size)]
+                    if wanted is not None:
+                        prefix = prefix[_passes(wanted.value, prefix)]
+                    ids.append(whole)
+                    sizes.append(size)
+                    prefixes.append(prefix)
+                    held += len(prefix)
+                if held > 500_000:
+                    yield _rows(ids, sizes, prefixes)
+                    ids, sizes, prefixes, held = [], [], [], 0
+            if ids:
                 yield _rows(ids, sizes, prefixes)
-                ids, sizes, prefixes, held = [], [], [], 0
-        if ids:
-            yield _rows(ids, sizes, prefixes)
-        if len(seen) > REMEMBERED_SETS:
-            seen.clear()
+            if len(seen) > REMEMBERED_SETS:
+                seen.clear()
+
+    return texts.mapInArrow(run, "id long, size int, shingle long")
 
 
 def _rows(ids, sizes, prefixes) -> pa.RecordBatch:
@@ -93,11 +105,13 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
 
     ``needed`` is how many of them any similar set has too.
     """
-    rows = texts.mapInArrow(_prefixes, "id long, size int, shingle long")
-    holders = Window.partitionBy("shingle")
-    shared = rows.withColumns({
-        "holders": F.count(F.lit(1)).over(holders), "low": F.min("id").over(holders),
-        "high": F.max("id").over(holders)}).where("low < high")
+    # A very common shingle is counted in every task first, and its rows meet the count in
+    # a join that can be split.
+    held = written(_prefixes(texts).groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("holders"), F.min("id").alias("low"), F.max("id").alias("high"))
+        .where("low < high").select("shingle", "holders"), "shingles")
+    wanted = texts.sparkSession.sparkContext.broadcast(_filter_of(held, "shingle"))
+    shared = _prefixes(texts, wanted).join(held, "shingle")
     needed = F.expr(f"int(({PERCENT} * size + 99) div 100) div 8 + 2")
     return shared.groupBy("id", "size").agg(
         F.array_sort(F.collect_set(F.struct("holders", "shingle"))).alias("shared")) \
@@ -132,10 +146,10 @@ def meeting_keys(sets: DataFrame, boundary: int) -> DataFrame:
     return small.unionByName(large)
 
 
-def _filter_of(groups: DataFrame) -> np.ndarray:
-    """A bit for every id in ``groups``; other ids share one only by chance."""
-    place = F.col("id").bitwiseAND(F.lit(FILTER_BITS - 1))
-    frame = groups.select(place.alias("place")).select(
+def _filter_of(rows: DataFrame, column: str) -> np.ndarray:
+    """A bit for every value of ``column``; other values share one only by chance."""
+    place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1))
+    frame = rows.select(place.alias("place")).select(
         F.floor(F.col("place") / 32).alias("word"),
         F.expr("shiftleft(1L, int(place % 32))").alias("bit")).groupBy("word").agg(
         F.bit_or("bit").alias("bits")).toPandas()
@@ -144,6 +158,12 @@ def _filter_of(groups: DataFrame) -> np.ndarray:
     return bits
 
 
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set."""
+    place = hashes & np.uint64(FILTER_BITS - 1)
+    return (bits[place // np.uint64(32)] >> (place % np.uint64(32)).astype(np.uint32)) & 1 > 0
+
+
 def connecting_links(ids: list[int], sets: list[np.ndarray], settled: np.ndarray,
                      lead: int | None) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a group.
@@ -261,7 +281,7 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     leads = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where(
         "lead < last").select("key", "lead")
     groups = written(keys.join(leads, "key").select("lead", "id").distinct(), "groups")
-    wanted = spark.sparkContext.broadcast(_filter_of(groups))
+    wanted = spark.sparkContext.broadcast(_filter_of(groups, "id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, sent = wanted.value, set()
