@@ -9,6 +9,7 @@ common layouts, so it needs no labelled pages.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 from random import Random
 from zlib import crc32
 
@@ -24,6 +25,7 @@ NAMES, WORDS, MEASURES, HIDDEN = 256, 24, 6, 24
 INPUTS = NAMES + WORDS + MEASURES
 # Blocks whose states are held at once when labelling.
 BLOCKS_AT_ONCE = 20_000
+REMEMBERED_WORDS = 200_000
 
 # What surrounds main text and everything else on made-up training pages.
 MAIN_NAMES = "article main content post entry body story text page blog news detail".split()
@@ -43,22 +45,43 @@ OTHER_WORDS = ("home about contact privacy terms cookies accept subscribe newsle
                "copyright rights reserved search menu email follow").split()
 
 
-@lru_cache(maxsize=100_000)
 def _place(word: str, size: int) -> int:
     return crc32(word.encode("utf-8", "surrogatepass")) % size
 
 
+class _WordPlaces(dict):
+    """The input of each word seen so far, without punctuation at its ends."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = place = _place(word.strip(".,:;!?"), WORDS)
+        return place
+
+
+_word_places = _WordPlaces()
+
+
+@lru_cache(maxsize=10_000)
+def _name_places(path: tuple[str, ...]) -> list[int]:
+    return [_place(name, NAMES) for name in path]
+
+
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     """A row for each block of a page."""
+    words = [b.text.lower().split() for b in blocks]
+    count = np.array([len(w) for w in words])
+    places = np.fromiter(map(_word_places.__getitem__, chain.from_iterable(words)), int, count.sum())
+    every = np.arange(len(blocks))
+    held = np.bincount(np.repeat(every, count) * WORDS + places, minlength=len(blocks) * WORDS)
+    names = [_name_places(b.path) for b in blocks]
+    marks = np.array([sum(map(b.text.count, ".,;!?")) for b in blocks])
     rows = np.zeros((len(blocks), INPUTS), np.float32)
-    for i, block in enumerate(blocks):
-        rows[i, [_place(n, NAMES) for n in block.path]] = 1
-        words = block.text.lower().split()
-        held = np.bincount([_place(w.strip(".,:;!?"), WORDS) for w in words], minlength=WORDS)
-        rows[i, NAMES:NAMES + WORDS] = np.sqrt(held / len(words))
-        marks = sum(block.text.count(c) for c in ".,;!?")
-        rows[i, NAMES + WORDS:] = (np.log1p(len(words)) / 4, block.linked, marks / len(words),
-                                   block.text[-1] in ".!?", i / len(blocks), 1 / (i + 1))
+    rows[np.repeat(every, [len(n) for n in names]), list(chain.from_iterable(names))] = 1
+    rows[:, NAMES:NAMES + WORDS] = np.sqrt(held.reshape(-1, WORDS) / count[:, None])
+    rows[:, NAMES + WORDS:] = np.column_stack([
+        np.log1p(count) / 4, [b.linked for b in blocks], marks / count,
+        [b.text[-1] in ".!?" for b in blocks], every / len(blocks), 1 / (every + 1)])
     return rows
 
 
@@ -124,10 +147,14 @@ def _made_up_page(rng: Random) -> tuple[list[Block], list[bool]]:
     return blocks, labels
 
 
-def _run(weights: dict[str, np.ndarray], side: str, x: np.ndarray, mask: np.ndarray):
-    """One direction over (page, time, input); returns states and what training needs."""
-    pages, steps, _ = x.shape
-    drive = x @ weights[side + "x"] + weights[side + "b"]
+def _drive(weights: dict[str, np.ndarray], side: str, x: np.ndarray) -> np.ndarray:
+    """What blocks add to the gates of one direction."""
+    return x @ weights[side + "x"] + weights[side + "b"]
+
+
+def _run(weights: dict[str, np.ndarray], side: str, drive: np.ndarray, mask: np.ndarray):
+    """One direction over (page, time, gate); returns states and what training needs."""
+    pages, steps, _ = drive.shape
     state = np.zeros((pages, HIDDEN), np.float32)
     cell, states, kept = state, np.zeros((pages, steps, HIDDEN), np.float32), []
     for t in range(steps) if side == "f" else range(steps - 1, -1, -1):
@@ -164,7 +191,7 @@ def _back(weights, side, x, kept, slope, grads) -> None:
 
 
 def _padded(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    x = np.zeros((len(rows), max(map(len, rows)), INPUTS), np.float32)
+    x = np.zeros((len(rows), max(map(len, rows)), rows[0].shape[1]), np.float32)
     mask = np.zeros(x.shape[:2], np.float32)
     for i, r in enumerate(rows):
         x[i, :len(r)], mask[i, :len(r)] = r, 1
@@ -188,7 +215,7 @@ def train_labeller(steps: int = 400, pages: int = 32, seed: int = 5) -> dict[str
         truth = np.zeros(mask.shape, np.float32)
         for i, (_, labels) in enumerate(made):
             truth[i, :len(labels)] = labels
-        runs = {side: _run(weights, side, x, mask) for side in "fb"}
+        runs = {side: _run(weights, side, _drive(weights, side, x), mask) for side in "fb"}
         states = np.concatenate([runs["f"][0], runs["b"][0]], 2)
         error = mask * (1 / (1 + np.exp(-(states @ weights["out"] + weights["bias"]))) - truth)
         error = error.astype(np.float32) / mask.sum()
@@ -214,8 +241,10 @@ def label_blocks(weights: dict[str, np.ndarray], pages: list[list[Block]]) -> li
         # Pages of like length share a batch; the longest comes first.
         batch = order[-max(1, BLOCKS_AT_ONCE // len(pages[order[-1]])):]
         del order[-len(batch):]
-        x, mask = _padded([block_vectors(pages[i]) for i in batch])
-        states = np.concatenate([_run(weights, side, x, mask)[0] for side in "fb"], 2)
+        rows = np.concatenate([block_vectors(pages[i]) for i in batch])
+        cuts = np.cumsum([len(pages[i]) for i in batch])[:-1]
+        states = np.concatenate([_run(weights, side, *_padded(np.split(
+            _drive(weights, side, rows), cuts)))[0] for side in "fb"], 2)
         chosen = states @ weights["out"] + weights["bias"] > 0
         for row, i in enumerate(batch):
             found[i] = chosen[row, :len(pages[i])]
