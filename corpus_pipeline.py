@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.components import written
+from marquee.operators.components import written
 from marquee.llm.languages import UNDETERMINED, fit_languages, identify
 from marquee.llm.leaks import find_leaks
 from marquee.llm.mixing import mix_sources

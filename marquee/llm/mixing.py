@@ -17,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.components import written
+from marquee.operators.components import written
 from marquee.sources.tables import read_table
 
 BLOCK_WORDS = 128

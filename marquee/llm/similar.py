@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import small_batches
-from marquee.llm.components import connected_components, written
+from marquee.operators.components import connected_components, written
 from marquee.llm.wordhash import distinct_sets, hash_words, mix, shingles, slices
 from marquee.sources.tables import read_table
 from marquee.workspace import ship_package
