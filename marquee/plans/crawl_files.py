@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.components import written
 from marquee.sources.csv_text import header_fields, parse_csv_bodies
 from marquee.sources.tables import read_table
 from marquee.streaming.tables import read_table_or_none
@@ -43,9 +44,16 @@ def parse_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_corrupt_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose field count differs from the header's: file_id, record_no, field_count."""
+    """Records whose field count differs from the header's: file_id, record_no, field_count.
+
+    Their number is logged. They are written to the work folder first, so that counting
+    them does not parse the files again.
+    """
     parsed = parse_catalog_csv(spark, tables_dir)
-    return parsed.filter("malformed").select("file_id", "record_no", "field_count")
+    found = written(parsed.filter("malformed").select("file_id", "record_no", "field_count"),
+                    "malformed-records")
+    log.info("%d malformed records", found.count())
+    return found
 
 
 def catalog_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

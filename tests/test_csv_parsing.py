@@ -159,3 +159,9 @@ def test_ingest_history_matches_sql(spark):
     got = [(r.file_name, r.file_id, r.skipped)
            for r in q.catalog_ingest_history(spark, folder).collect()]
     assert sorted(got) == sorted((name, one, skipped) for name, one, _, skipped in expected)
+
+
+def test_malformed_records_are_counted(spark, caplog):
+    with caplog.at_level("INFO", logger=q.__name__):
+        found = q.csv_corrupt_records(spark, tables_dir("sf0.001")).count()
+    assert f"{found} malformed records" in caplog.messages
