@@ -111,11 +111,15 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("holders"), F.min("id").alias("low"), F.max("id").alias("high"))
         .where("low < high").select("shingle", "holders"), "shingles")
     wanted = texts.sparkSession.sparkContext.broadcast(_filter_of(held, "shingle"))
-    shared = _prefixes(texts, wanted).join(held, "shingle")
-    needed = F.expr(f"int(({PERCENT} * size + 99) div 100) div 8 + 2")
-    return shared.groupBy("id", "size").agg(
+    return _rarest_first(_prefixes(texts, wanted), held,
+                         f"int(({PERCENT} * size + 99) div 100) div 8 + 2")
+
+
+def _rarest_first(rows: DataFrame, held: DataFrame, needed: str) -> DataFrame:
+    """The shingles in ``held`` of each set in ``rows``, if there are ``needed`` ones."""
+    return rows.join(held, "shingle").groupBy("id", "size").agg(
         F.array_sort(F.collect_set(F.struct("holders", "shingle"))).alias("shared")) \
-        .withColumn("needed", needed).where(F.size("shared") >= F.col("needed"))
+        .withColumn("needed", F.expr(needed)).where(F.size("shared") >= F.col("needed"))
 
 
 def small_boundary(sets: DataFrame) -> int:
@@ -146,6 +150,16 @@ def meeting_keys(sets: DataFrame, boundary: int) -> DataFrame:
     return small.unionByName(large)
 
 
+def key_groups(keys: DataFrame) -> DataFrame:
+    """Groups (lead, id) of the sets that share a key.
+
+    The smallest holder of a key leads its group: one group for many like lists.
+    """
+    leads = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where(
+        "lead < last").select("key", "lead")
+    return written(keys.join(leads, "key").select("lead", "id").distinct(), "groups")
+
+
 def _filter_of(rows: DataFrame, column: str) -> np.ndarray:
     """A bit for every value of ``column``; other values share one only by chance."""
     place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1))
@@ -236,33 +250,105 @@ def _check(members: DataFrame, sets: DataFrame) -> DataFrame:
         _check_groups, "a long, b long"), "links")
 
 
-def link_sets(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar sets which share a group (lead, id).
+def _check_with_leads(groups: DataFrame, sets: DataFrame, links: DataFrame | None = None
+                      ) -> tuple[DataFrame, DataFrame | None]:
+    """Add to ``links`` those found when each part of a group is checked with its lead.
 
-    A large group is cut into parts, and each is checked with the lead. Whatever that
-    leaves unconnected to the lead is then checked against every part.
+    Also returns the members of large groups (lead, id, settled) if some are unsettled:
+    not connected to their lead, and so not yet checked against the other parts.
     """
     parts = groups.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("parts"))
     large = written(parts.where("parts > 1"), "large")
     part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(0).cast("long"))
     members = groups.join(large, "lead", "left").withColumn("part", part)
-    every_part = F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")
-    leads = large.select("lead", every_part, F.col("lead").alias("id"))
-    links = _check(members.select("lead", "part", "id").unionByName(leads).withColumn(
+    leads = large.select("lead", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"),
+                         F.col("lead").alias("id"))
+    found = _check(members.select("lead", "part", "id").unionByName(leads).withColumn(
         "settled", F.lit(False)), sets)
+    links = found if links is None else links.unionByName(found)
     if large.isEmpty():
-        return links
+        return links, None
     found = connected_components(links)
     member = found.select(F.col("node").alias("id"), F.col("component").alias("own"))
     lead = found.select(F.col("node").alias("lead"), F.col("component").alias("leads"))
     states = members.where("parts IS NOT NULL").join(member, "id", "left").join(
         lead, "lead", "left").withColumn("settled", F.coalesce(
             F.col("own") == F.col("leads"), F.lit(False)) | (F.col("id") == F.col("lead")))
-    states = written(states.select("lead", "part", "parts", "id", "settled"), "states")
-    rest = states.where("NOT settled").select("lead", "id", "settled", every_part)
-    # The lead has been checked against all; without it the rest alone is scanned.
-    again = states.where("settled AND id != lead").select("lead", "id", "settled", "part")
-    return links.unionByName(_check(rest.unionByName(again), sets))
+    states = written(states.select("lead", "id", "settled"), "states")
+    return links, None if states.where("NOT settled").isEmpty() else states
+
+
+def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each set (id, open, shingles)."""
+    for batch in small_batches(batches, 20):
+        sets = [np.frombuffer(s, np.int64) for s in batch.column(2).to_pylist()]
+        sizes = np.array([len(s) for s in sets], np.int32)
+        row = pa.array(np.repeat(np.arange(len(sets)), sizes))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(row), pa.array(np.repeat(sizes, sizes)),
+             batch.column(1).take(row), pa.array(np.concatenate(sets))],
+            ["id", "size", "open", "shingle"])
+
+
+def finer_groups(states: DataFrame, sets: DataFrame) -> DataFrame:
+    """Groups (lead, id) in which every unsettled set meets all sets similar to it.
+
+    The keys come from whole sets and not from their prefixes. Similar sets share most
+    of their shingles, so a passage that a large group has in common, but that is only a
+    part of each text, no longer brings its sets together.
+    """
+    unsettled = states.where("NOT settled").select("lead").distinct()
+    pool = states.join(unsettled, "lead", "left_semi").groupBy("id").agg(
+        F.max(~F.col("settled")).alias("open"))
+    pool = written(pool.join(sets, "id").select("id", "open", "shingles"), "pool")
+    rows = pool.mapInArrow(_all_shingles, "id long, size int, open boolean, shingle long")
+    held = written(rows.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("holders"), F.max("open").alias("open"))
+        .where("holders > 1 AND open").select("shingle", "holders"), "shingles")
+    candidates = written(_rarest_first(rows.drop("open"), held,
+                                       f"int(({PERCENT} * size + 99) div 100)"), "candidates")
+    keys = written(meeting_keys(candidates, small_boundary(candidates)).distinct(), "keys")
+    wanted = keys.join(pool.where("open").select("id"), "id", "left_semi").select("key").distinct()
+    return key_groups(keys.join(wanted, "key", "left_semi"))
+
+
+def block_pairs(states: DataFrame) -> DataFrame:
+    """Parts (lead, part, id, settled) of two blocks of about ``GROUP_SETS`` sets each.
+
+    Unsettled and settled sets have their own blocks. Every block of unsettled sets
+    meets every other block of its group; settled ones need not meet each other.
+    """
+    def blocks(state: str) -> Column:
+        return F.ceil(F.count_if(F.expr(state)) / GROUP_SETS)
+
+    counts = states.groupBy("lead").agg(blocks("NOT settled").alias("unsettled"),
+                                        blocks("settled").alias("others")).where("unsettled > 0")
+    place = F.xxhash64("id")
+    block = F.when(F.col("settled"), F.col("unsettled") + F.pmod(place, F.greatest(
+        "others", F.lit(1)))).otherwise(F.pmod(place, F.col("unsettled")))
+    # The lead has been checked against all.
+    rows = states.where("id != lead").join(counts, "lead").withColumn("block", block).withColumn(
+        "other", F.explode(F.expr(
+            "sequence(0L, unsettled - 1 + if(settled, 0L, others))")))
+    return rows.select("lead", (F.least("block", "other") * (F.col("unsettled") + F.col("others"))
+                                + F.greatest("block", "other")).alias("part"), "id", "settled")
+
+
+def link_sets(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar sets which share a group (lead, id).
+
+    A large group is cut into parts, and each is checked with the lead. Sets which that
+    leaves unconnected to the lead are grouped anew by finer keys. What still is in a
+    large group, and unconnected, is checked block against block, so that no task holds
+    more than two blocks. Only sets that share well over half of their shingles with
+    very many others, without being similar to them, get that far.
+    """
+    links, states = _check_with_leads(groups, sets)
+    if states is not None:
+        links, states = _check_with_leads(finer_groups(states, sets), sets, links)
+    if states is not None:
+        links = links.unionByName(_check(block_pairs(states), sets))
+    return links
 
 
 def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -277,10 +363,7 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     candidates = written(shared_shingles(source.select("text")), "candidates")
     keys = written(meeting_keys(candidates, small_boundary(candidates)).distinct(), "keys")
-    # Sets that share a key share its smallest holder: one group for many like lists.
-    leads = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where(
-        "lead < last").select("key", "lead")
-    groups = written(keys.join(leads, "key").select("lead", "id").distinct(), "groups")
+    groups = key_groups(keys)
     wanted = spark.sparkContext.broadcast(_filter_of(groups, "id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

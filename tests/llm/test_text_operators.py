@@ -94,6 +94,29 @@ def test_similar_documents_splits_large_groups(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found.collect()} == brute_force_classes(texts)
 
 
+@pytest.mark.parametrize("common", [36, 70])
+def test_a_passage_in_many_texts_fills_no_task(spark, monkeypatch, common):
+    """Texts of 84 words share ``common`` ones; only each tenth is similar to the one before."""
+    monkeypatch.setattr(similar, "GROUP_SETS", 8)
+    largest, check = [], similar._check
+
+    def watched(members, sets):
+        largest.append(members.groupBy("lead", "part").count().agg(F.max("count")).first()[0] or 0)
+        return check(members, sets)
+
+    monkeypatch.setattr(similar, "_check", watched)
+    rng = random.Random(6)
+    passage, texts = prose(rng, common), {}
+    for key in range(80):
+        texts[key] = f"{passage} {prose(rng, 84 - common)}"
+        if key % 10 == 9:
+            texts[key] = texts[key - 1].rsplit(" ", 2)[0]
+    found = similar.similar_documents(spark.createDataFrame(
+        [(k, t, None, None) for k, t in texts.items()], DOCS))
+    assert {r.doc_id: r.component_id for r in found.collect()} == brute_force_classes(texts)
+    assert len(largest) > 1 and max(largest) <= 40
+
+
 def test_similar_documents_odd_rows(odd, none):
     rows = [(r.doc_id, r.n_shingles, r.component_id) for r in similar.similar_documents(odd).collect()]
     assert len(rows) == 8 and rows.count((4, 1, 4)) == 2
