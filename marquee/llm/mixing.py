@@ -1,14 +1,16 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
 Every source's documents are shuffled onto a tape that is cut into blocks of equal
-word counts. A schedule of slots fills the mix: slot ``i`` takes the ``i``-th point of
-a golden-ratio sequence through the cumulative weights to a source, so any stretch of
-the schedule holds each source near its share. A source's k-th slot plays its k-th
-block, starting again when the tape ends.
+word counts, shorter ones for a source that gives few words. A schedule of slots fills
+the mix: each source has the number of slots that its target needs, and they are dealt
+out by golden-ratio steps around all slots, so any stretch of the schedule holds each
+source near its share. A source's k-th slot plays its k-th block, starting again when
+the tape ends.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,8 +23,10 @@ from marquee.operators.components import written
 from marquee.sources.tables import read_table
 
 BLOCK_WORDS = 128
-# The golden ratio's fraction of 2**31, made odd so that the sequence has full period.
-GOLDEN, PERIOD = 1327217885, 2 ** 31
+# A source gets about this many slots at least, or one for each word it gives, so that
+# rounding them to whole slots hardly matters.
+LEAST_SLOTS = 128
+GOLDEN = (math.sqrt(5) - 1) / 2
 TAPE_PARTS = 4096
 SLOTS_PER_CHUNK = 65_536
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,26 +64,38 @@ def source_targets(sized: DataFrame, weights: Sequence[float], most: float,
     return table
 
 
-def schedule(spark: SparkSession, sources: pd.DataFrame, block_words: int, passes: int
-             ) -> DataFrame:
+def tape_blocks(sources: pd.DataFrame, block_words: int) -> np.ndarray:
+    """Into how many blocks, equal to a word, each source's tape is cut."""
+    words = np.clip(sources["target"].to_numpy(float) / LEAST_SLOTS, 1, block_words)
+    return np.ceil(sources["source_size"].to_numpy(float) / words).astype(np.int64)
+
+
+def schedule(spark: SparkSession, sources: pd.DataFrame, passes: int) -> DataFrame:
     """The slots of the mix: ``slot``, source ``number``, ``pass`` and ``block`` to play.
 
-    A slot that would start a pass beyond ``passes`` stays out.
+    ``sources`` has the ``blocks`` of each tape. A slot that would start a pass beyond
+    ``passes`` stays out.
     """
-    live = sources[sources["target"] > 0]
-    edges = np.concatenate([[0.0], np.cumsum(live["target"]) / max(live["target"].sum(), 1)])
-    edges[-1] = np.inf if len(live) else 0.0
-    slots = spark.range(int(np.ceil(sources["target"].sum() / block_words))).toDF("slot")
-    point = (F.col("slot") % PERIOD * GOLDEN) % PERIOD / F.lit(float(PERIOD))
+    wanted = np.rint(sources["target"] * sources["blocks"] / sources["source_size"].clip(lower=1))
+    live, wanted = sources[wanted > 0], wanted[wanted > 0].to_numpy(np.int64)
+    edges, count = np.concatenate([[0], np.cumsum(wanted)]).astype(float), int(wanted.sum())
+    slots = spark.range(count).toDF("slot")
+    # A step without a common divisor reaches every point once.
+    step = max(1, round(count * GOLDEN))
+    while math.gcd(step, count) > 1:
+        step += 1
+    # slot * step % count in two halves, which fit a long for up to 2**41 slots.
+    half = 2 ** 20
+    high = F.floor(F.col("slot") / half) * step % max(count, 1) * half
+    point = ((high + F.col("slot") % half * step) % max(count, 1)).cast("double")
     slots = slots.select("slot", point.alias("point"),
                          F.floor(F.col("slot") / SLOTS_PER_CHUNK).alias("chunk"))
     if len(live) > 1:
         slots = Bucketizer(splits=edges.tolist(), inputCol="point", outputCol="nth").transform(slots)
     else:
         slots = slots.withColumn("nth", F.lit(0.0))
-    blocks = np.ceil(live["source_size"].to_numpy(float) / block_words).astype(int)
     known = spark.createDataFrame(
-        list(zip(range(len(live)), live["number"].tolist(), blocks.tolist(), strict=True)),
+        list(zip(range(len(live)), live["number"].tolist(), live["blocks"].tolist(), strict=True)),
         "nth int, number int, blocks long")
     slots = slots.withColumn("nth", F.col("nth").cast("int"))
     earlier = Window.partitionBy("nth").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -128,29 +144,34 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: i
     if sources.empty:
         return sized.selectExpr("doc_id", "source", "size", "size AS source_size",
                                 "0D AS target", "size AS taken", "size AS copies")
+    sources["blocks"] = tape_blocks(sources, block_words)
     table = spark.createDataFrame(
         [(None if pd.isna(s) else s, int(w), int(n), float(t))
-         for s, w, n, t in sources.itertuples(index=False)],
+         for s, w, n, t, _ in sources.itertuples(index=False)],
         "name string, source_size long, number int, target double")
     numbered = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop(
         "name")
     empty = numbered.where("size = 0").select(
         "doc_id", "source", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"),
         F.lit(0).cast("long").alias("copies"))
-    first, last = F.expr(f"start div {block_words}"), F.expr(
-        f"(start + size - 1) div {block_words}")
-    pieces = tapes(numbered.where("size > 0")).withColumn(
-        "block", F.explode(F.sequence(first, last)))
-    words = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) \
-        - F.greatest("start", F.col("block") * block_words)
-    plays = schedule(spark, sources, block_words, passes).groupBy("number", "block").agg(
-        F.count(F.lit(1)).alias("plays"))
-    plays_of = F.coalesce("plays", F.lit(0))
-    taken = pieces.join(plays, ["number", "block"], "left").groupBy(
-        "number", "start", "doc_id", "source", "size", "source_size", "target").agg(
-        F.sum(words * plays_of).alias("taken"),
-        F.max(F.when(F.col("block") == first, plays_of)).alias("copies"))
-    return taken.drop("number", "start").unionByName(empty)
+    # Slots play a tape from its start, so a source's number of slots tells how often all
+    # of it is played and where the last, partial pass ends.
+    slots = schedule(spark, sources, passes).groupBy("number").agg(
+        F.count(F.lit(1)).alias("slots"))
+    cut = spark.createDataFrame(list(zip(
+        sources["number"].tolist(), sources["source_size"].tolist(), sources["blocks"].tolist(),
+        strict=True)), "number int, words long, blocks long").where("blocks > 0")
+    # Blocks that are a word longer, as the tape may not divide evenly, lie all along it.
+    played = slots.join(cut, "number").selectExpr(
+        "number", "slots div blocks AS whole",
+        "CAST(slots % blocks AS DECIMAL(18, 0)) * CAST(words AS DECIMAL(18, 0)) div blocks AS end")
+    whole, end = F.coalesce("whole", F.lit(0)), F.coalesce("end", F.lit(0))
+    words = F.greatest(F.least(F.col("size"), end - F.col("start")), F.lit(0))
+    taken = tapes(numbered.where("size > 0")).join(F.broadcast(played), "number", "left").select(
+        "doc_id", "source", "size", "source_size", "target",
+        (whole * F.col("size") + words).alias("taken"),
+        (whole + (F.col("start") < end).cast("long")).alias("copies"))
+    return taken.unionByName(empty)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -166,11 +167,21 @@ def test_mix_meets_targets(spark, odd, none):
     docs = spark.createDataFrame(
         [(i, prose(rng, rng.randint(1, 400)), None, rng.choice(["a", "b", "c", None]))
          for i in range(400)] + [(900, "x y", None, "tiny")], DOCS)
+    small = spark.createDataFrame(
+        [(i, prose(rng, rng.randint(10, 60)), None, f"site{i // 3:03}") for i in range(600)], DOCS)
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == 401 and all(r.taken <= 3 * r.size for r in rows)
     for source in ("a", "b", "c", None):
         own = [r for r in rows if r.source == source]
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.05)
+    tiny = next(r for r in rows if r.source == "tiny")
+    assert tiny.taken == pytest.approx(tiny.target, abs=2)
+    given, targets = Counter(), {}
+    for r in mixing.mix_sources(small).collect():
+        given[r.source] += r.taken
+        targets[r.source] = r.target
+    assert len(targets) == 200
+    assert all(given[s] == pytest.approx(t, rel=0.05, abs=3) for s, t in targets.items())
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs).collect()))
     assert mixing.mix_sources(odd).count() == 8
     assert mixing.mix_sources(none).count() == 0
