@@ -22,6 +22,18 @@ def test_blocks_survive_unclosed_and_nested_elements():
     assert "article" in blocks[5].path and "article" not in blocks[6].path
 
 
+def test_text_after_drawings_and_custom_elements_is_kept():
+    def words(html):
+        return " ".join(b.text for b in leaf_blocks(html)).split()
+
+    assert words('<p>one <svg class="a>b" /> two</p><p>three') == ["one", "two", "three"]
+    assert words("<p>one</p><svg/><p>two</p><svg><text>no</text></svg>three") == [
+        "one", "two", "three"]
+    assert words("<svg-icon></svg-icon>one<title-bar>two</title-bar><select-box>three") == [
+        "one", "two", "three"]
+    assert words("<svg\nwidth='1'><path d='M0'/><text>no</text></svg>one<title>no</title>") == ["one"]
+
+
 def test_main_text_of_pages(spark):
     rows = [(1, PAGE), (2, None), (3, ""), (4, "<<<p> </b> <!-- "), (5, PAGE)]
     found = {r.page_id: r.main_text for r in extract_main_text(
