@@ -21,10 +21,21 @@ from marquee.llm.similar import similar_documents
 from marquee.sources.tables import read_table
 
 
+# With a smaller share of familiar words, a text is in none of the known languages.
+LEAST_FAMILIAR = 0.1
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    found = identify(docs, fit_languages(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Documents whose language can be told; those without a letter go.
+
+    If no document has a label, no language is known and all texts with a letter stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
+    return found.where((F.col("lang_pred") != UNDETERMINED)
+                       & (F.col("familiar") >= LEAST_FAMILIAR)).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

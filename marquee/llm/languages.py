@@ -87,13 +87,16 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return LanguageModel(languages, tables)
 
 
-def _word_scores(words, model: LanguageModel) -> np.ndarray:
-    """A row of log frequencies by language for each word of a slice."""
+def _word_scores(words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of a slice: log frequencies by language, and whether it is familiar.
+
+    A familiar word is in the lexicon or has a known n-gram of two letters or more.
+    """
     _, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
     known, logs = model.tables[0]
     at = find(known, words.hashes[first])
     scores = np.where(at[:, None] >= 0, logs[at], 0.0)
-    unseen = np.flatnonzero(at < 0)
+    unseen, familiar = np.flatnonzero(at < 0), at >= 0
     for n in range(LONGEST_GRAM, 0, -1):
         if n not in model.tables or not len(unseen):
             continue
@@ -105,12 +108,14 @@ def _word_scores(words, model: LanguageModel) -> np.ndarray:
         for k in range(len(model.languages)):
             total = np.bincount(word, logs[at, k], minlength=len(unseen))
             scores[unseen, k] = total / np.maximum(count, 1)
+        familiar[unseen[count > 0]] = n > 1
         unseen = unseen[count == 0]
-    return scores[back]
+    return scores[back], familiar[back]
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score``, the winner's share of the likelihood.
+    """Add ``lang_pred``, ``lang_score``, the winner's share of the likelihood, and
+    ``familiar``, the share of words that the model has any evidence for.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text
     if the model has seen no language. Ties go to the first language by name.
@@ -120,17 +125,21 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         words = hash_words(texts, "letters")
         count = len(model.languages)
         if not count or not len(words.hashes):
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        scores = _word_scores(words, model)
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
+        scores, familiar = _word_scores(words, model)
         total = np.stack([np.bincount(words.text_of, scores[:, k], minlength=len(texts))
                           for k in range(count)], 1)
         best = total.argmax(1)
         share = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+        held = np.bincount(words.text_of, minlength=len(texts))
+        known = np.bincount(words.text_of, familiar, minlength=len(texts)) / np.maximum(held, 1)
         lettered = np.diff(words.bounds) > 0
         return ([model.languages[b] if ok else UNDETERMINED
-                 for b, ok in zip(best, lettered, strict=True)], np.where(lettered, share, 0.0))
+                 for b, ok in zip(best, lettered, strict=True)], np.where(lettered, share, 0.0),
+                known)
 
-    return append_columns(docs, text, "lang_pred string, lang_score double", predict)
+    return append_columns(docs, text, "lang_pred string, lang_score double, familiar double",
+                          predict)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

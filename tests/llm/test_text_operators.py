@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import (
     fingerprints,
     languages,
@@ -257,6 +258,19 @@ def test_language_of_held_out_texts(spark, odd, none):
     assert languages.identify(odd, languages.fit_languages(none)).where("lang_pred != 'und'").count() == 0
 
 
+def test_corpus_keeps_texts_in_known_languages(spark):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, 20), "xa", None) for i in range(20)] + [
+        (20, "жук щит эхо", None, None), (21, "123", None, None), (22, prose(rng, 5), None, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+
+    def kept(table):
+        return {r.doc_id for r in corpus_pipeline.known_language(spark, table, "").collect()}
+
+    assert kept(docs) == {*range(20), 22}
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(21), 22}
+
+
 def test_toxicity_learns_from_document_labels(spark, odd, none):
     # "zork" and "blag" are made-up insults.
     rng = random.Random(9)
