@@ -53,20 +53,21 @@ def _distinct_pairs(frames):
                                 "words": [r[0] for r in rows], "sentences": [r[1] for r in rows]})
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
                  key: str = "doc_id", documents: int = 2500, evidence: float = 5.0,
                  steps: int = 400) -> ToxicityModel:
-    """Learn from about ``documents`` rows of each label, 0 or 1.
+    """Learn from the texts of about ``documents`` rows of ``labels`` of each label, 0 or 1.
 
     Rows with a null label or text teach nothing. Only words whose
     share of texts differs between the labels by ``evidence`` standard errors get a weight,
     as others would let the model learn single texts by heart. With no toxic example every score is 0.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"),
-                           F.col(label).cast("int").alias("label")).dropna()
-    frame = (bounded_sample(rows, "label", "key", documents).select("label", "text")
-             .mapInPandas(_distinct_pairs, "label int, words binary, sentences binary").toPandas())
+    ship_package(docs.sparkSession)
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna()
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna()
+    # The sample is small, so no text moves before it is chosen.
+    frame = (texts.join(F.broadcast(bounded_sample(known, "label", "key", documents)), "key")
+             .select("label", "text").mapInPandas(_distinct_pairs, "label int, words binary, sentences binary").toPandas())
     truth = frame["label"].to_numpy(float)
     if not len(frame) or truth.min() == truth.max():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0),
@@ -163,7 +164,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = checksum_fold("doc_id", 5) == 0
-    model = fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    model = fit_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
