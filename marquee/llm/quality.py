@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import append_columns, bounded_sample
 from marquee.llm.wordhash import hash_words, is_letter, slices
+from marquee.operators.components import written
 from marquee.sources.tables import read_table
 from marquee.workspace import ship_package
 
@@ -125,60 +126,100 @@ def calibrate(view: View, rows: np.ndarray, truth: np.ndarray, weight: np.ndarra
     view.slope, view.offset = max(float(theta[0] / size), 0.01), float(theta[1])
 
 
-def co_train(docs: DataFrame, documents: int = 2000, unlabelled: int = 4000, rounds: int = 4,
-             share: float = 0.05) -> tuple[View, View] | None:
-    """Content and metadata views from ``docs`` (doc_id, text, source, lang, label).
+@dataclass
+class QualityModel:
+    """The two views and the log odds of a good document, which both of them contain."""
 
-    Learns from about ``documents`` rows of each label, 0 or 1, and ``unlabelled`` rows
-    without. In each round a view labels its surest ``share`` at either end of the
-    unlabelled rows for the other. None if only one label occurs.
-    """
-    ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").alias("key"), "text", "source", "lang",
-                       F.coalesce(F.col("label").cast("int"), F.lit(-1)).alias("label"))
-    known = bounded_sample(rows.where("label >= 0"), "label", "key", documents)
-    free = bounded_sample(rows.where("label < 0"), "label", "key", unlabelled)
-    frame = known.select(rows.columns).unionByName(free.select(rows.columns)).mapInPandas(
+    content: View
+    metadata: View
+    prior: float
+
+
+def _seen(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels and both views of the ``chosen`` rows (key, label), which must be few."""
+    frame = docs.join(F.broadcast(chosen), "key").mapInPandas(
         _views, "key long, label int, content binary, meta binary").toPandas().sort_values(
         ["key", "label"])
-    truth = frame["label"].to_numpy(float)
-    if len(set(truth[truth >= 0])) < 2:
+    width = WORD_BUCKETS + 2, LAYOUT + NAME_BUCKETS
+    return frame["label"].to_numpy(float), *(
+        np.frombuffer(b"".join(frame[c]), np.float32).reshape(-1, w)
+        for c, w in zip(("content", "meta"), width, strict=True))
+
+
+def _surest(docs: DataFrame, labels: DataFrame, models: list[View], share: float,
+            documents: int) -> DataFrame:
+    """Unlabelled rows that a view is surest of: key and ``label``, plus 2 by metadata.
+
+    All unlabelled rows are scored, and about ``documents`` of each kind are drawn from the
+    ``share`` at either end.
+    """
+
+    def odds(texts, sources, langs):
+        words = hash_words(texts)
+        return [models[0].odds(content_view(words)).astype(float),
+                models[1].odds(metadata_view(texts, words, (sources, langs))).astype(float)]
+
+    scored = append_columns(docs, "text", "content double, meta double", odds,
+                            also=("source", "lang")).select("key", "content", "meta")
+    free = written(scored.join(labels, "key", "left_anti"), "scored")
+    ends = free.approxQuantile(["content", "meta"], [share, 1 - share], 0.01)
+    kinds = [F.when(F.col(view) <= min(low, 0.0), 2 * i).when(F.col(view) >= max(high, 0.0), 2 * i + 1)
+             for i, (view, (low, high)) in enumerate(zip(("content", "meta"), [
+                 e or (0.0, 0.0) for e in ends], strict=True))]
+    sure = free.select("key", F.explode(F.array(*kinds)).alias("label")).dropna()
+    return bounded_sample(sure, "label", "key", documents).select("key", "label")
+
+
+def co_train(docs: DataFrame, labels: DataFrame, documents: int = 2000, rounds: int = 2,
+             share: float = 0.1) -> QualityModel | None:
+    """Learn from ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, label 0 or 1).
+
+    About ``documents`` rows of each label are fitted. In each round a view labels the
+    unlabelled rows it is surest of, up to ``share`` of all at either end, and the other
+    view learns from about ``documents`` of each label among them too. None if only one
+    label occurs.
+    """
+    ship_package(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("key"), "text", "source", "lang")
+    labels = labels.select(F.col("doc_id").cast("long").alias("key"),
+                           F.col("label").cast("int").alias("label")).dropna()
+    truth, *views = _seen(docs, bounded_sample(labels, "label", "key", documents).select(
+        "key", "label"))
+    if len(set(truth)) < 2:
         return None
-    views = [np.stack([np.frombuffer(r, np.float32) for r in frame[c]]) for c in ("content", "meta")]
-    aside = (truth >= 0) & (np.arange(len(truth)) % 5 == 0)
-    labels = [np.where(aside, -1, truth) for _ in views]
-    free_rows = np.flatnonzero(truth < 0)
-    for turn in range(rounds + 1):
-        models = [fit_view(v[y >= 0], y[y >= 0]) for v, y in zip(views, labels, strict=True)]
-        if turn == rounds or not len(free_rows):
-            break
-        for model, view, other in zip(models, views, reversed(labels), strict=True):
-            order = free_rows[np.argsort(model.odds(view[free_rows]), kind="stable")]
-            few = int(share * (turn + 1) * len(order))
-            odds = model.odds(view[order])
-            other[order[:few][odds[:few] < 0]] = 0
-            other[order[len(order) - few:][odds[len(order) - few:] > 0]] = 1
-    totals = dict(rows.where("label >= 0").groupBy("label").count().collect())
-    weight = np.array([totals[int(y)] / (truth == y).sum() for y in truth[aside]])
+    aside = np.arange(len(truth)) % 5 == 0
+    if len(set(truth[aside])) < 2 or len(set(truth[~aside])) < 2:
+        aside = np.zeros(len(truth), bool)
+    models = [fit_view(v[~aside], truth[~aside]) for v in views]
+    for _ in range(rounds):
+        kind, *more = _seen(docs, _surest(docs, labels, models, share, documents))
+        # Each view learns what the other one labelled.
+        models = [fit_view(np.vstack([v[~aside], m[kind // 2 != i]]),
+                           np.append(truth[~aside], kind[kind // 2 != i] % 2))
+                  for i, (v, m) in enumerate(zip(views, more, strict=True))]
+    totals = dict(labels.groupBy("label").count().collect())
+    tested = aside if aside.any() else ~aside
+    weight = np.array([totals[int(y)] / (truth == y).sum() for y in truth[tested]])
     for model, view in zip(models, views, strict=True):
-        calibrate(model, view[aside], truth[aside], weight)
-    return models[0], models[1]
+        calibrate(model, view[tested], truth[tested], weight)
+    return QualityModel(*models, float(np.log(totals[1] / totals[0])))
 
 
-def score_quality(docs: DataFrame, models: tuple[View, View] | None) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """Add ``quality``, ``content_quality`` and ``metadata_quality``, from 0 to 1.
 
-    Null texts, sources and languages are values like any other. Without models, as
+    Null texts, sources and languages are values like any other. Without a model, as
     when no label was known, every score is 0.5.
     """
 
     def score(texts, sources, langs):
-        if models is None:
+        if model is None:
             return [np.full(len(texts), 0.5)] * 3
         words = hash_words(texts)
-        content = models[0].odds(content_view(words))
-        meta = models[1].odds(metadata_view(texts, words, (sources, langs)))
-        return [1 / (1 + np.exp(-odds.astype(float))) for odds in (content + meta, content, meta)]
+        content = model.content.odds(content_view(words))
+        meta = model.metadata.odds(metadata_view(texts, words, (sources, langs)))
+        return [1 / (1 + np.exp(-odds.astype(float)))
+                for odds in (content + meta - model.prior, content, meta)]
 
     return append_columns(docs, "text", "quality double, content_quality double, "
                           "metadata_quality double", score, also=("source", "lang"))
@@ -188,7 +229,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document and whether to keep it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    models = co_train(docs.join(labels, "doc_id", "left"))
-    return score_quality(docs, models).select(
+    return score_quality(docs, co_train(docs, labels)).select(
         "doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("keep"),
         "content_quality", "metadata_quality")
