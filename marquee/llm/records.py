@@ -1,8 +1,9 @@
 """Token sequences as length-delimited binary records, with an offset index.
 
 A record is: payload length (8 bytes), masked CRC-32 of those bytes (4), the
-payload, masked CRC-32 of the payload (4), all little-endian. A payload is the document id (8 bytes) and its token ids (4 bytes
-each). The index, a Parquet table, has one row per record, so that training can read
+payload, masked CRC-32 of the payload (4), all little-endian. A payload is the document
+id (8 bytes), the width of a token id (1) and the token ids, 2 bytes each if all ids of
+the vocabulary fit and 4 otherwise. The index, a Parquet table, has one row per record, so that training can read
 records in any order.
 """
 
@@ -12,13 +13,13 @@ import posixpath
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import find, small_batches
@@ -77,6 +78,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.width = 2 if len(self._closing) <= 2 ** 16 else 4
         self._closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
@@ -108,7 +110,7 @@ class Encoder:
         return np.concatenate([*order, alone]), np.concatenate(ids), np.concatenate(counts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+        """The ids of each text as little-endian integers of ``width`` bytes."""
         words = hash_words(texts, "pieces")
         unique, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self._known) > CACHED_WORDS:
@@ -130,8 +132,8 @@ class Encoder:
         counts = self._count[place]
         ends = np.cumsum(counts)
         pick = np.repeat(self._at[place] - ends + counts, counts) + np.arange(counts.sum())
-        data = self._ids[pick].astype("<u4").tobytes()
-        bounds = 4 * np.concatenate([[0], ends])[words.bounds]
+        data = self._ids[pick].astype(f"<u{self.width}").tobytes()
+        bounds = self.width * np.concatenate([[0], ends])[words.bounds]
         return [data[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
 
@@ -145,14 +147,14 @@ def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
                                   else f"file://{folder}")
 
 
-def write_records(docs: DataFrame, folder: str, tokenizer: str, end: int = END_OF_TEXT
-                  ) -> DataFrame:
-    """Encode ``docs`` (doc_id, text) into record files in ``folder``, in doc_id order.
+def write_records(docs: DataFrame, folder: str, tokenizer: str, end: int = END_OF_TEXT,
+                  order: Sequence[Column | str] = ("doc_id", "text")) -> DataFrame:
+    """Encode ``docs`` (doc_id, text) into record files in ``folder``, in the given order.
 
     ``folder`` must be shared storage; ``tokenizer`` is a file every executor can read
     or one shipped with ``addFile``. A null text is empty; every document ends with id
     ``end``. Documents without an id come first, as id 0 is written for them. Returns
-    the index written to ``folder/index``: file, ordinal of the file in id order,
+    the index written to ``folder/index``: file, ordinal of the file in that order,
     offset, length, doc_id and n_tokens. It names only files of tasks that succeeded;
     a retried task writes a new file.
     """
@@ -163,7 +165,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end: int = END_O
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _filesystem(records)
         encoder, name, out, offset = _encoder(tokenizer), f"{uuid.uuid4().hex}.rec", None, 0
-        tail = struct.pack("<I", end)
+        width = encoder.width
+        tail = end.to_bytes(width, "little")
         for batch in small_batches(batches):
             part, keys, texts = (c.to_pylist() for c in batch.columns)
             if out is None:
@@ -173,9 +176,9 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end: int = END_O
                 rows = []
                 for key, ids in zip(keys[lo:hi], encoder.encode([t or "" for t in texts[lo:hi]]),
                                     strict=True):
-                    record = frame(struct.pack("<q", key or 0) + ids + tail)
+                    record = frame(struct.pack("<qB", key or 0, width) + ids + tail)
                     out.write(record)
-                    rows.append((name, part[lo], offset, len(record), key, len(ids) // 4 + 1))
+                    rows.append((name, part[lo], offset, len(record), key, len(ids) // width + 1))
                     offset += len(record)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c) if i != 4 else pa.array(c, pa.int64())
@@ -184,8 +187,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end: int = END_O
         if out is not None:
             out.close()
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id") \
-        .sortWithinPartitions("doc_id", "text")
+    places = [c if isinstance(c, str) else f"_place{i}" for i, c in enumerate(order)]
+    ordered = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text",
+        *(c.alias(p) for c, p in zip(order, places, strict=True) if not isinstance(c, str))
+    ).repartitionByRange(*(p for p in places if p != "text")).sortWithinPartitions(*places)
     index = ordered.select(F.spark_partition_id().cast("long").alias("part"), "doc_id", "text").mapInArrow(
         run, "file string, ordinal long, offset long, length long, doc_id long, n_tokens long")
     index.write.parquet(posixpath.join(folder, "index"))
@@ -215,10 +221,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         data, at, rows = memoryview(rest + chunk), 0, []
                         while found := unframe(data, at):
                             payload, at = found
-                            ids = payload[8:]
-                            rows.append((struct.unpack_from("<q", payload)[0], start,
-                                         len(ids) // 4, bytes(ids)))
-                            start += len(ids) // 4
+                            key, width = struct.unpack_from("<qB", payload)
+                            ids = np.frombuffer(payload[9:], f"<u{width}")
+                            rows.append((key, start, len(ids), ids.astype("<u4").tobytes()))
+                            start += len(ids)
                         rest = bytes(data[at:])
                         if rows:
                             yield pa.RecordBatch.from_arrays(
@@ -235,10 +241,11 @@ def new_record_folder(spark: SparkSession) -> str:
     return posixpath.join(checkpoint_root(spark), f"records-{uuid.uuid4().hex[:12]}")
 
 
-def encoded_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encoded_documents(docs: DataFrame, tokenizer: str,
+                      order: Sequence[Column | str] = ("doc_id", "text")) -> DataFrame:
     """Write ``docs`` as records in the shared folder and return a digest read from them."""
     folder = new_record_folder(docs.sparkSession)
-    read = read_records(write_records(docs, folder, tokenizer), folder)
+    read = read_records(write_records(docs, folder, tokenizer, order=order), folder)
     return read.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 

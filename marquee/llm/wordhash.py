@@ -144,7 +144,8 @@ def hash_words(texts: Sequence[str | None], kind: str = "alnum") -> Words:
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
     starts, ends = edges[::2], edges[1::2]
     if kind == "pieces":
-        mark, letter = (points == 44) | (points == 46), is_letter(points)
+        # In lower case, U+0130 ends with a mark that is no letter.
+        mark, letter = (points == 44) | (points == 46), is_letter(points) & (points != 0x130)
         cuts = np.flatnonzero((mark[1:] & letter[:-1]) | (letter[1:] & mark[:-1])) + 1
         starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
     hasher = Hasher(points)
