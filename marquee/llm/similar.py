@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import small_batches
+from marquee.llm.bitmaps import bitmap_of, passes
 from marquee.operators.components import connected_components, written
 from marquee.llm.wordhash import distinct_sets, hash_words, mix, shingles, slices
 from marquee.sources.tables import read_table
@@ -32,9 +33,6 @@ PERCENT = 75
 MOST_SMALL = 64
 GROUP_SETS = 1024
 REMEMBERED_SETS = 200_000
-# Bits of a filter that tells tasks which shingles or sets to send: a fixed 8 MB. A full
-# one sends more than needed and loses nothing.
-FILTER_BITS = 2 ** 26
 
 
 def least_overlap(size):
@@ -76,7 +74,7 @@ def _prefixes(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
                     seen.add(whole)
                     prefix = found[:size - least_overlap(size) + shared_prefix(size)]
                     if wanted is not None:
-                        prefix = prefix[_passes(wanted.value, prefix)]
+                        prefix = prefix[passes(wanted.value, prefix)]
                     ids.append(whole)
                     sizes.append(size)
                     prefixes.append(prefix)
@@ -110,7 +108,7 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
     held = written(_prefixes(texts).groupBy("shingle").agg(
         F.count(F.lit(1)).alias("holders"), F.min("id").alias("low"), F.max("id").alias("high"))
         .where("low < high").select("shingle", "holders"), "shingles")
-    wanted = texts.sparkSession.sparkContext.broadcast(_filter_of(held, "shingle"))
+    wanted = texts.sparkSession.sparkContext.broadcast(bitmap_of(held, "shingle"))
     return _rarest_first(_prefixes(texts, wanted), held,
                          f"int(({PERCENT} * size + 99) div 100) div 8 + 2")
 
@@ -160,24 +158,6 @@ def key_groups(keys: DataFrame) -> DataFrame:
     return written(keys.join(leads, "key").select("lead", "id").distinct(), "groups")
 
 
-def _filter_of(rows: DataFrame, column: str) -> np.ndarray:
-    """A bit for every value of ``column``; other values share one only by chance."""
-    place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1))
-    frame = rows.select(place.alias("place")).select(
-        F.floor(F.col("place") / 32).alias("word"),
-        F.expr("shiftleft(1L, int(place % 32))").alias("bit")).groupBy("word").agg(
-        F.bit_or("bit").alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS // 32, np.uint32)
-    bits[frame["word"].to_numpy(np.int64)] = frame["bits"].to_numpy(np.int64).astype(np.uint32)
-    return bits
-
-
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes have their bit set."""
-    place = hashes & np.uint64(FILTER_BITS - 1)
-    return (bits[place // np.uint64(32)] >> (place % np.uint64(32)).astype(np.uint32)) & 1 > 0
-
-
 def connecting_links(ids: list[int], sets: list[np.ndarray], settled: np.ndarray,
                      lead: int | None) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a group.
@@ -364,15 +344,15 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id")
     candidates = written(shared_shingles(source.select("text")), "candidates")
     keys = written(meeting_keys(candidates, small_boundary(candidates)).distinct(), "keys")
     groups = key_groups(keys)
-    wanted = spark.sparkContext.broadcast(_filter_of(groups, "id"))
+    wanted = spark.sparkContext.broadcast(bitmap_of(groups, "id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, sent = wanted.value, set()
         for batch in small_batches(batches):
             sizes, ids, sets = [], [], []
             for found, whole in _sets(batch.column(1).to_pylist()):
-                place = whole & (FILTER_BITS - 1)
-                send = len(found) > 1 and whole not in sent and bits[place // 32] >> (place % 32) & 1
+                send = len(found) > 1 and whole not in sent and bool(passes(
+                    bits, np.array([whole]).view(np.uint64))[0])
                 if send:
                     sent.add(whole)
                 sizes.append(len(found))
