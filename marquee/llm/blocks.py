@@ -6,15 +6,22 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
+# A quote opens a value only right after "="; anywhere else it is a character like others.
+VALUE = r"=\s*(?:\"[^\"]*\"|'[^']*')"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:{VALUE}|[^>/]|/(?!>))*+/>"
     r"|<(script|style|noscript|template|textarea|select|svg|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
+    rf"|<(/?)([a-z][a-z0-9:-]*)((?:{VALUE}|[^>])*+)>|<[!?][^>]*>", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_WORD = re.compile(r"[a-z]+")
-# Elements that style text inside a block, and those that never hold any.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
-                   "samp small span strike strong sub sup time tt u var wbr".split())
+# Elements that begin and end a block; all others stand in a line of text. Controls count as
+# blocks where they hold text of their own.
+BLOCK = frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt "
+    "fieldset figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html "
+    "iframe legend li main menu nav noframes ol optgroup option p pre search section summary table "
+    "tbody td tfoot th thead tr ul".split())
+# Elements that never hold any text.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element on the left ends when one on the right opens beside it.
 ENDED_BY = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 "
@@ -64,19 +71,19 @@ def leaf_blocks(html: str | None) -> list[Block]:
         if tag == "br":
             parts.append(" ")
             continue
-        if tag not in INLINE:
+        if tag in BLOCK:
             close()
         if token[2]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
                 del stack[depth:]
         elif tag not in EMPTY:
-            if tag not in INLINE:
+            if tag in BLOCK:
                 for i in range(len(stack) - 1, -1, -1):
                     if tag in ENDED_BY.get(stack[i][0], ()):
                         del stack[i:]
                         break
-                    if stack[i][0] not in INLINE:
+                    if stack[i][0] in BLOCK:
                         break
             names = [tag]
             if "=" in token[4]:

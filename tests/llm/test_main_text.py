@@ -29,11 +29,21 @@ def test_text_after_drawings_and_custom_elements_is_kept():
     assert words('<p>one <svg class="a>b" /> two</p><p>three') == ["one", "two", "three"]
     assert words("<p>one</p><svg/><p>two</p><svg><text>no</text></svg>three") == [
         "one", "two", "three"]
-    assert words("<svg-icon></svg-icon>one<title-bar>two</title-bar><select-box>three") == [
+    assert words("<svg-icon></svg-icon>one <title-bar>two</title-bar> <select-box>three") == [
         "one", "two", "three"]
     assert words("<svg\nwidth='1'><path d='M0'/><text>no</text></svg>one<title>no</title>") == ["one"]
 
 
+def test_quotes_and_pictures_do_not_break_blocks():
+    def texts(html):
+        return [b.text for b in leaf_blocks(html)]
+
+    assert texts("<p title=it's>Hello world</p><p>don't stop</p><p>end</p>") == [
+        "Hello world", "don't stop", "end"]
+    assert texts('<p class="a"b">text<p class="open>more') == ["text", "more"]
+    assert texts('<p title = "a > b">smile<img src=x>. <x-mark>A</x-mark>B') == ["smile. AB"]
+
+
 def test_main_text_of_pages(spark):
     rows = [(1, PAGE), (2, None), (3, ""), (4, "<<<p> </b> <!-- "), (5, PAGE)]
     found = {r.page_id: r.main_text for r in extract_main_text(
