@@ -33,9 +33,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model)
+    found = identify(docs.select("text", F.struct("*").alias("row")), model)
     return found.where((F.col("lang_pred") != UNDETERMINED)
-                       & (F.col("familiar") >= LEAST_FAMILIAR)).select(*docs.columns)
+                       & (F.col("familiar") >= LEAST_FAMILIAR)).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,16 +60,20 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Whole documents, as often as the mix of sources by weight takes their beginning."""
-    plan = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(
-        F.max("copies").cast("int").alias("copies"))
-    return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("id"))).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """Whole documents in the order of the mix, as often as it takes their beginning."""
+    plan = mix_sources(docs).where(F.size("slots") > 0).groupBy(F.col("doc_id").alias("id")).agg(
+        F.max("slots").alias("slots"))
+    # The row stays in one column, whatever its columns are called.
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(plan, F.col("row.doc_id").eqNullSafe(F.col("id"))).select(
+        "row", F.explode("slots").alias("slot")).orderBy("slot", "row.doc_id").select("row.*")
 
 
 def token_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the documents as token records and describe each from the files."""
-    return encoded_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Write the documents as token records, in stored order, and describe each from the files."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    return encoded_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                             order=[part, F.col("_metadata.row_index")])
 
 
 STAGES = [

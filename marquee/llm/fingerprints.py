@@ -78,7 +78,8 @@ def with_next(docs: DataFrame, key: str, text: str, lexicon: list[int]) -> DataF
     """Add ``codes`` and the ``next_text`` and ``next_codes`` of the next row by ``key``.
 
     Ties go by text, null keys come first, and the first row follows the last. Rows are
-    dealt into ranges of keys; the first row of each also joins the range before it.
+    dealt into ranges of keys, whose edges are doubles; the rows at the lower edge of each
+    also join the range before it.
     """
     place = F.coalesce(F.col(key).cast("double"), F.lit(-1e308))
     rows = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias(text), place.alias("place"))
@@ -97,7 +98,7 @@ def with_next(docs: DataFrame, key: str, text: str, lexicon: list[int]) -> DataF
     copies = rows.drop("range").join(F.broadcast(guards), "place").select(
         key, text, "place", "range", F.lit(1).alias("guard"))
     dealt = rows.withColumn("guard", F.lit(0)).unionByName(copies).repartition("range")
-    order = Window.partitionBy("range").orderBy("guard", "place", text)
+    order = Window.partitionBy("range").orderBy("guard", F.asc_nulls_first(key), text)
     return with_fingerprint(dealt, text, "codes", lexicon).withColumns({
         "next_text": F.lead(text).over(order), "next_codes": F.lead("codes").over(order),
     }).where("guard = 0").drop("guard", "place", "range")

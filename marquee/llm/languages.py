@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import append_columns, bounded_sample, checksum_fold, find
@@ -60,22 +60,18 @@ def _grams(starts: np.ndarray, ends: np.ndarray, n: int) -> tuple[np.ndarray, np
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                  key: str = "doc_id", documents: int = 2000, lexicon: int = 20_000
-                  ) -> LanguageModel:
+                  key: str = "doc_id", documents: int = 2000) -> LanguageModel:
     """Learn from about ``documents`` rows of each language.
 
-    Rows with a null text or language teach nothing. The ``lexicon`` most frequent
-    words, and as many n-grams of each length, are kept per language, which bounds
-    the model that every task receives.
+    Rows with a null text or language teach nothing. The sample bounds the model that
+    every task receives.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"),
                            F.col(lang).alias("lang")).dropna(subset=["text", "lang"])
-    counts = (bounded_sample(rows, "lang", "key", documents).select("lang", "text")
-              .mapInPandas(_counts, "size int, lang string, hash long, n long")
-              .groupBy("size", "lang", "hash").agg(F.sum("n").alias("n")))
-    rank = F.row_number().over(Window.partitionBy("size", "lang").orderBy(F.desc("n"), "hash"))
-    frame = counts.withColumn("rank", rank).where(F.col("rank") <= lexicon).drop("rank").toPandas()
+    frame = (bounded_sample(rows, "lang", "key", documents).select("lang", "text")
+             .mapInPandas(_counts, "size int, lang string, hash long, n long")
+             .groupBy("size", "lang", "hash").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(frame["lang"].unique())
     tables = {}
     for size, part in frame.groupby("size"):

@@ -23,7 +23,9 @@ from marquee.llm import (
     token_counts,
     toxicity,
 )
+from marquee.llm.batches import checksum_fold
 from marquee.operators.components import connected_components
+from tests.conftest import tables_dir
 
 DOCS = "doc_id long, text string, lang string, source string"
 WORDS = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("n", "r", "st", "lo")]
@@ -188,10 +190,44 @@ def test_mix_meets_targets(spark, odd, none):
     assert mixing.mix_sources(none).count() == 0
 
 
-def test_targets_stop_at_the_cap_and_share_the_rest():
-    assert mixing.share_out([10, 100, 90], [5, 2, 1], 3).tolist() == pytest.approx(
-        [30, 170 * 2 / 3, 170 / 3])
-    assert mixing.share_out([0, 0], [5, 2], 3).tolist() == [0, 0]
+def test_taken_words_are_those_of_the_schedule(spark):
+    """Playing the slots word by word takes as much of every document."""
+    rng = random.Random(4)
+    rows = [(i, prose(rng, rng.randint(1, 90)), None, rng.choice("aaab") if i else None)
+            for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS)
+    sizes = docs.select("doc_id", "source", F.size(F.split("text", " ")).cast("long").alias("size"))
+    sources = mixing.with_blocks(mixing.with_targets(sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size")), (5, 2, 1), 3), 16).cache()
+    info = {r.number: r for r in sources.collect()}
+    tape = {n: [r.doc_id for r in mixing.tapes(sizes.where(F.col("source").eqNullSafe(one.source))
+            .withColumn("number", F.lit(n))).orderBy("start").collect() for _ in range(r.size)]
+            for n, one in info.items()}
+    taken, played = Counter(), []
+    for slot in mixing.schedule(sources, 3).orderBy("slot").collect():
+        words, blocks = info[slot.number].source_size, info[slot.number].blocks
+        part = tape[slot.number][slot.block * words // blocks:(slot.block + 1) * words // blocks]
+        taken.update(part)
+        played += [slot.number] * len(part)
+    found = {r.doc_id: r.taken for r in mixing.mix_sources(docs, block_words=16).collect()}
+    assert found == {i: taken[i] for i in range(60)}
+    total = sum(r.target for r in info.values())
+    for start in range(0, len(played) - 800, 200):
+        for number, one in info.items():
+            share = played[start:start + 800].count(number) / 800
+            assert share == pytest.approx(one.target / total, abs=0.05)
+
+
+def test_targets_stop_at_the_cap_and_share_the_rest(spark):
+    def targets(sizes, weights):
+        rows = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)],
+                                     "source string, source_size long")
+        found = mixing.with_targets(rows, weights, 3).orderBy("source").collect()
+        assert [r.number for r in found] == list(range(len(sizes)))
+        return [r.target for r in found]
+
+    assert targets([10, 100, 90], [5, 2, 1]) == pytest.approx([30, 170 * 2 / 3, 170 / 3])
+    assert targets([0, 0], [5, 2]) == [0, 0]
 
 
 def test_records_round_trip(odd, none):
@@ -214,10 +250,12 @@ def test_encoder_equals_tokenizer_on_difficult_texts():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["It's ok,,, isn't.it .'s a.b,c 3.14 'S", "ΣΑΣ. İstanbul, été. x́,", "<|endoftext|>a b.",
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("İi̇ıI.,aBé \n'1²Σς", k=rng.randint(1, 12))) for _ in range(5000)]
+    texts += ["It's ok,,, isn't.it .'s a.b,c 3.14 'S", "ΣΑΣ. İstanbul, été. x́,", "<|endoftext|>a b.",
              " a b\n\n,", "", "½, ²."]
     tokenizer, encoder = Tokenizer.from_file(path), records.Encoder(path)
-    assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == [
+    assert [np.frombuffer(i, "<u2").tolist() for i in encoder.encode(texts)] == [
         tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
@@ -271,6 +309,32 @@ def test_corpus_keeps_texts_in_known_languages(spark):
     assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(21), 22}
 
 
+def test_pipeline_stages_accept_any_columns(spark, tmp_path):
+    """Columns called like those that the stages work with pass through them."""
+    rng = random.Random(13)
+    item = prose(rng, 60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    texts = [prose(rng, rng.randint(20, 200)) for _ in range(60)]
+    texts += [texts[0], f"{texts[1]} {item}", "123", None]
+    names = ("id", "copies", "lang_pred", "slots", "leaks", "row", "component_id", "count", "size")
+    docs = spark.createDataFrame(
+        [(i, t, "xa", rng.choice("abc"), *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)],
+        f"{DOCS}, " + ", ".join(f"{n} string" for n in names))
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.written(stage(spark, docs, str(tmp_path)), "stage")
+        rows = docs.collect()
+        assert all(r.copies == f"copies{r.doc_id}" and r.lang_pred == f"lang_pred{r.doc_id}"
+                   for r in rows)
+        kept[name] = [r.doc_id for r in rows]
+    assert sorted(kept["language"]) == list(range(62))
+    assert sorted(kept["near duplicates"]) == [i for i in range(62) if i != 60]
+    assert sorted(kept["decontamination"]) == list(range(60))
+    found = corpus_pipeline.STAGES[-1][1](spark, docs, "").orderBy("start").collect()
+    assert [r.doc_id for r in found] == kept["mixing"] != sorted(kept["mixing"])
+
+
 def test_toxicity_learns_from_document_labels(spark, odd, none):
     # "zork" and "blag" are made-up insults.
     rng = random.Random(9)
@@ -281,13 +345,13 @@ def test_toxicity_learns_from_document_labels(spark, odd, none):
             sentences[rng.randrange(len(sentences))] += " " + rng.choice(["zork", "blag"])
         rows.append((i, ". ".join(sentences), int(i % 3 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(docs.where("doc_id < 300"))
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.where("doc_id < 300").drop("text"))
     found = toxicity.score_toxicity(docs.where("doc_id >= 300"), model).collect()
     assert sum((r.toxicity >= 0.5) != r.toxic for r in found) <= 2
     worst = [r.text[r.worst_start:r.worst_end] for r in found if r.toxic and r.toxicity >= 0.5]
     assert all("zork" in s or "blag" in s for s in worst)
     assert toxicity.score_toxicity(odd, model).where("toxicity BETWEEN 0 AND 1").count() == 8
-    assert toxicity.fit_toxicity(none.withColumn("toxic", F.lit(1))).bias < 0
+    assert toxicity.fit_toxicity(none, none.withColumn("toxic", F.lit(1))).bias < 0
 
 
 def test_quality_of_labelled_texts(spark, odd, none):
@@ -295,11 +359,24 @@ def test_quality_of_labelled_texts(spark, odd, none):
     rows = [(i, prose(rng, 50) if i % 2 else " ".join(["spam %%%"] * 30), None, "a", i % 2)
             for i in range(200)]
     docs = spark.createDataFrame(rows, DOCS + ", label int")
-    models = quality.co_train(docs.withColumn("label", F.expr("if(doc_id < 150, label, null)")))
+    models = quality.co_train(docs, docs.where("doc_id < 150"))
     found = quality.score_quality(docs, models)
     assert found.where("(quality >= 0.5) != (label = 1)").count() == 0
     assert quality.score_quality(odd, models).where("quality IS NULL").count() == 0
-    assert quality.co_train(none.withColumn("label", F.lit(1))) is None
+    assert quality.co_train(none, none.withColumn("label", F.lit(1))) is None
+
+
+def test_quality_of_held_out_documents(spark):
+    """Trained on four fifths of the labels, it drops most of the bad documents of the rest."""
+    docs, labels = (spark.read.parquet(f"{tables_dir('sf0.1')}/{t}.parquet")
+                    for t in ("documents", "labels"))
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    held_out = checksum_fold("doc_id", 5) == 0
+    model = quality.co_train(docs, labels.where(~held_out))
+    kept = quality.score_quality(docs.join(labels.where(held_out), "doc_id"), model).groupBy(
+        "label").agg(F.avg((F.col("quality") >= 0.5).cast("int")).alias("share")).collect()
+    kept = {r.label: r.share for r in kept}
+    assert kept[0] < 0.3 and kept[1] > 0.95
 
 
 def test_fingerprints_of_equal_and_near_texts(spark):
