@@ -159,8 +159,8 @@ def key_groups(keys: DataFrame) -> DataFrame:
 
 
 def connecting_links(ids: list[int], sets: list[np.ndarray], settled: np.ndarray,
-                     lead: int | None) -> list[tuple[int, int]]:
-    """Links that connect all similar sets of a group.
+                     lead: int | None) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all similar sets of a group, and the part each set is connected to.
 
     ``settled`` sets are known to be connected. The ``lead`` set, if any, is tried first,
     and what is similar to it counts as settled too. Every other set's overlaps with the
@@ -196,22 +196,30 @@ def connecting_links(ids: list[int], sets: list[np.ndarray], settled: np.ndarray
         settled[lead] = True
     for one in np.flatnonzero(~settled).tolist():
         scan(one)
-    return links
+    return links, group
 
 
 def _check_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each run of rows with the same ``lead`` and ``part``."""
+    """Links within each run of rows with the same ``lead`` and ``part``.
+
+    Parts of large groups, numbered from 0, also name each set that is not connected to the
+    lead there: such a row has no ``b``.
+    """
     group, rows = None, {}
 
     def finish() -> Iterator[pa.RecordBatch]:
         ids = list(rows)
         if len(ids) > 1:
-            links = connecting_links(ids, [np.frombuffer(s, np.uint64) for _, s in rows.values()],
-                                     np.array([known for known, _ in rows.values()]),
-                                     ids.index(group[0]) if group[0] in rows else None)
+            lead = ids.index(group[0]) if group[0] in rows else None
+            links, own = connecting_links(
+                ids, [np.frombuffer(s, np.uint64) for _, s in rows.values()],
+                np.array([known for known, _ in rows.values()]), lead)
+            if lead is not None and group[1] >= 0:
+                links += [(ids[i], None) for i in np.flatnonzero(own != own[lead]).tolist()]
             if links:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
+                    [pa.array(c, pa.int64()) for c in zip(*links, strict=True)]
+                    + [pa.array([group[0]] * len(links), pa.int64())], ["a", "b", "lead"])
 
     for batch in small_batches(batches):
         for lead, part, one, settled, found in zip(*(c.to_pylist() for c in batch.columns),
@@ -227,35 +235,33 @@ def _check(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Check ``members`` (lead, part, id, settled) group by group, each in one task."""
     rows = members.join(sets, "id").select("lead", "part", "id", "settled", "shingles")
     return written(rows.repartition("lead", "part").sortWithinPartitions("lead", "part").mapInArrow(
-        _check_groups, "a long, b long"), "links")
+        _check_groups, "a long, b long, lead long"), "links")
 
 
 def _check_with_leads(groups: DataFrame, sets: DataFrame, links: DataFrame | None = None
                       ) -> tuple[DataFrame, DataFrame | None]:
     """Add to ``links`` those found when each part of a group is checked with its lead.
 
-    Also returns the members of large groups (lead, id, settled) if some are unsettled:
-    not connected to their lead, and so not yet checked against the other parts.
+    Also returns the members of large groups (lead, id, settled) if some are unsettled: not
+    connected to their lead within their part, and so not yet checked against other parts.
     """
     parts = groups.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("parts"))
     large = written(parts.where("parts > 1"), "large")
-    part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(0).cast("long"))
+    part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(-1).cast("long"))
     members = groups.join(large, "lead", "left").withColumn("part", part)
     leads = large.select("lead", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"),
                          F.col("lead").alias("id"))
     found = _check(members.select("lead", "part", "id").unionByName(leads).withColumn(
         "settled", F.lit(False)), sets)
+    unsettled = found.where("b IS NULL").select("lead", F.col("a").alias("id"), F.lit(False).alias(
+        "settled"))
+    found = found.where("b IS NOT NULL").select("a", "b")
     links = found if links is None else links.unionByName(found)
-    if large.isEmpty():
+    if unsettled.isEmpty():
         return links, None
-    found = connected_components(links)
-    member = found.select(F.col("node").alias("id"), F.col("component").alias("own"))
-    lead = found.select(F.col("node").alias("lead"), F.col("component").alias("leads"))
-    states = members.where("parts IS NOT NULL").join(member, "id", "left").join(
-        lead, "lead", "left").withColumn("settled", F.coalesce(
-            F.col("own") == F.col("leads"), F.lit(False)) | (F.col("id") == F.col("lead")))
-    states = written(states.select("lead", "id", "settled"), "states")
-    return links, None if states.where("NOT settled").isEmpty() else states
+    states = members.where("parts IS NOT NULL").join(unsettled, ["lead", "id"], "left").select(
+        "lead", "id", F.coalesce("settled", F.lit(True)).alias("settled"))
+    return links, written(states, "states")
 
 
 def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,7 +333,7 @@ def link_sets(groups: DataFrame, sets: DataFrame) -> DataFrame:
     if states is not None:
         links, states = _check_with_leads(finer_groups(states, sets), sets, links)
     if states is not None:
-        links = links.unionByName(_check(block_pairs(states), sets))
+        links = links.unionByName(_check(block_pairs(states), sets).select("a", "b"))
     return links
 
 
