@@ -64,14 +64,15 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Learn from about ``documents`` rows of each language.
 
     Rows with a null text or language teach nothing. The sample bounds the model that
-    every task receives.
+    every task receives. Words and n-grams seen once in a language are no evidence for it.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"),
                            F.col(lang).alias("lang")).dropna(subset=["text", "lang"])
     frame = (bounded_sample(rows, "lang", "key", documents).select("lang", "text")
              .mapInPandas(_counts, "size int, lang string, hash long, n long")
-             .groupBy("size", "lang", "hash").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("size", "lang", "hash").agg(F.sum("n").alias("n"))
+             .where("n > 1").toPandas())
     languages = sorted(frame["lang"].unique())
     tables = {}
     for size, part in frame.groupby("size"):
@@ -79,7 +80,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         known, row = np.unique(hashes, return_inverse=True)
         n = np.zeros((len(known), len(languages)))
         n[row, np.searchsorted(languages, part["lang"])] = part["n"]
-        tables[int(size)] = known, np.log((n + 0.5) / (n.sum(0) + 0.5 * len(known)))
+        tables[int(size)] = known, np.log(
+            (n + 0.5) / (n.sum(0) + 0.5 * len(known))).astype(np.float32)
     return LanguageModel(languages, tables)
 
 
