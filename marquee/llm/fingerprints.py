@@ -3,18 +3,16 @@
 The lexicon holds the terms whose share of all documents lies in a band: frequent ones
 tell documents apart too little, rare ones break the match of a near copy. It is
 cut at random into ``SUBSETS`` parts, and each part that a document has terms of gives a
-hash of those terms in order. Equal texts agree in every part, near copies in many.
+hash of those terms in order. A text has a term or two in each part, so a small edit changes few parts. Equal texts agree in every part, near copies in many.
 Everything is a Spark expression over the text column.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.sources.tables import read_table
-
 # Shares of documents. A text has a few hundred distinct terms, so at most a few
 # hundred times 1 / LEAST_SHARE terms can reach the lexicon, however many the texts.
 LEAST_SHARE, MOST_SHARE = 0.01, 0.1
@@ -102,26 +100,3 @@ def with_next(docs: DataFrame, key: str, text: str, lexicon: list[int]) -> DataF
     return with_fingerprint(dealt, text, "codes", lexicon).withColumns({
         "next_text": F.lead(text).over(order), "next_codes": F.lead("codes").over(order),
     }).where("guard = 0").drop("guard", "place", "range")
-
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint of every document, and how it holds when half the text is replaced.
-
-    The edited text ends with the opening of the next document instead of its own
-    second half.
-    """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    lexicon = mid_frequency_lexicon(docs)
-    size = F.char_length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half),
-                      F.substring("next_text", F.lit(1), half))
-    rows = with_next(docs, "doc_id", "text", lexicon).select(
-        "doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "codes", "next_codes")
-    rows = with_fingerprint(rows, "edited", "edited_codes", lexicon)
-    return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        printed(F.col("codes")).alias("fingerprint"),
-        printed(F.col("edited_codes")).alias("edited_fingerprint"),
-        likeness(F.col("codes"), F.col("edited_codes")).alias("near_edited"),
-        likeness(F.col("codes"), F.col("next_codes")).alias("near_next"))
