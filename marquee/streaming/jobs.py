@@ -110,12 +110,15 @@ def windowed_word_stream(spark: SparkSession, source: str, schema: StructType, o
 
     A line is late if it was ingested ``lateness`` or more after the end of its hour,
     whatever file or batch brings it. The watermark only bounds the state: lines in
-    arrival order reach it before their hour is let go. See
-    ``read_windowed_word_counts``.
+    arrival order reach it before their hour is let go. A line whose posting time lies
+    after its arrival counts as posted on arrival, so a wrong clock can't close the hours
+    of other lines. See ``read_windowed_word_counts``.
     """
     limit = hourly_windows("posted_at") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {lateness}")
     lines = arriving_files(spark, source, schema, files_per_batch) \
-        .filter(F.col("ingested_at") < limit).withWatermark("posted_at", lateness)
+        .filter(F.col("ingested_at") < limit) \
+        .withColumn("posted_at", F.least("posted_at", "ingested_at")) \
+        .withWatermark("posted_at", lateness)
     tokens = tokenize(lines, "text", keep=["posted_at"])
     counts = tokens.groupBy(F.window("posted_at", "1 hour"), "word") \
         .agg(F.count(F.lit(1)).alias("count"))

@@ -67,6 +67,22 @@ def test_windowed_counts_drop_only_late_rows(spark):
     assert out.filter(F.col("word") == "late").count() == 0
 
 
+def test_a_posting_time_far_ahead_closes_no_hours(spark):
+    t0 = dt.datetime(2025, 7, 1, 10, 5)
+    # Made-up lines: the first one's clock is a month ahead.
+    files = [[(1, "m", 1, t0 + dt.timedelta(days=30), t0, "ahead")],
+             [(2, "m", 1, t0, t0 + dt.timedelta(minutes=1), "a")],
+             [(3, "m", 1, t0, t0 + dt.timedelta(minutes=2), "a")]]
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="work-")
+    for rows in files:
+        _lines(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        jobs.windowed_word_stream(spark, landing, _lines(spark, rows).schema, f"{work}/out",
+                                  f"{work}/ckpt", files_per_batch=1)
+    out = jobs.read_windowed_word_counts(spark, f"{work}/out").collect()
+    assert {(r.window_start.hour, r.word): r["count"] for r in out} == {
+        (10, "ahead"): 1, (10, "a"): 2}
+
+
 def test_hourly_stream_equals_batch_counts(spark):
     from marquee.operators.text import count_words, hourly_windows, tokenize
 
