@@ -52,8 +52,7 @@ def parse_year(c: str | Column, stripped: bool = False) -> Column:
 
 def blank_to_null(c: str | Column) -> Column:
     """Turn the empty string into NULL, leaving every other value alone."""
-    col = _col(c).cast("string")
-    return F.when(col != F.lit(""), col)
+    return F.nullif(_col(c).cast("string"), F.lit(""))
 
 
 def replace_sentinels(c: str | Column, sentinels, value: str) -> Column:
@@ -83,9 +82,16 @@ def sums_exactly(c: str | Column) -> Column:
     return F.coalesce(F.max(F.abs(_col(c))) < EXACT_BELOW, F.lit(True))
 
 
+# The double nearest to total / count. The whole part is divided off first, which leaves
+# the rest over twenty decimals: equal means give equal doubles, and 10 / 3 all its digits.
+MEAN_SQL = """CAST(CAST({total} div {count} AS DECIMAL(15,0))
+     + CAST({total} - ({total} div {count}) * CAST({count} AS DECIMAL(15,0)) AS DECIMAL(25,10))
+       / CAST({count} AS DECIMAL(15,0)) AS DOUBLE)"""
+
+
 def mean_of(total: str, count: str) -> Column:
     """Unrounded mean from an exact decimal sum and a row count, as a double."""
-    return (F.col(total) / F.col(count).cast("decimal(20,0)")).cast("double")
+    return F.expr(MEAN_SQL.format(total=f"`{total}`", count=f"`{count}`"))
 
 
 def rounded_mean(total: str, count: str, digits: int = 2, half_even: bool = False) -> Column:

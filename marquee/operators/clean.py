@@ -6,8 +6,6 @@ in a single pipelined stage with no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,28 +24,11 @@ def require(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNotNull())
 
 
-def to_double(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Parse text columns as finite doubles; unparseable text becomes NULL."""
-    return df.withColumns({c: parse_number(c) for c in columns})
-
-
-def to_int(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Parse text columns as integers, keeping the integer part of '1994.5'."""
-    return df.withColumns({c: parse_year(c) for c in columns})
-
-
 def keep_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
     """Keep rows with ``lo <= column <= hi``; NULL fails."""
     return df.filter(F.col(column).between(lo, hi))
 
 
-def fill_missing(df: DataFrame, values: Mapping[str, str],
-                 sentinels: Iterable[str] = ("[]",)) -> DataFrame:
-    """Replace NULL and whole-cell placeholders (by default '[]') per column."""
-    marks = list(sentinels)
-    return df.withColumns({c: replace_sentinels(c, marks, v) for c, v in values.items()})
-
-
 def typed_catalog(raw: DataFrame) -> DataFrame:
     """Keyed catalogue rows with numbers parsed, before any range check.
 

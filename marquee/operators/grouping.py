@@ -89,11 +89,6 @@ def asc_key(c: str) -> Column:
     return F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v"))
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row holding the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def top_k_distinct(df: DataFrame, columns: Sequence[str], order: Sequence[Column], k: int
                    ) -> DataFrame:
     """The first ``k`` distinct rows of ``columns`` under ``order``.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import (
-    parse_number, parse_year, percent, replace_sentinels, strip_whitespace,
+    blank_to_null, parse_number, parse_year, percent, strip_whitespace,
 )
 from marquee.operators.clean import (
     NUMERIC_COLUMNS, SCORE_RANGE, UNKNOWN, YEAR_RANGE, clean_catalog, keep_range, typed_catalog,
@@ -64,8 +64,8 @@ def all_rated_rows(raw: DataFrame) -> DataFrame:
 
 def known_only_rows(raw: DataFrame) -> DataFrame:
     """Keyed rows with a parsed score (no range check), genres NULL, '[]' or '' as Unknown."""
-    rated = all_rated_rows(raw)
-    return rated.withColumn("genres", replace_sentinels("genres", ["[]", ""], UNKNOWN))
+    return all_rated_rows(raw).withColumn(
+        "genres", F.coalesce(blank_to_null("genres"), F.lit(UNKNOWN)))
 
 
 def genre_ratings_all_rated_from_rated(rated: DataFrame, k: int = 10) -> DataFrame:
@@ -421,10 +421,8 @@ def _half_even(total: str, n: str) -> str:
 
 
 def _exact_mean(total: str, n: str) -> str:
-    """total / n to ten decimal places, rounded half away from zero, from exact integers."""
-    s10 = f"CAST(CAST({total} AS DECIMAL(38,10)) * 10000000000 AS HUGEINT)"
-    d = f"CAST({n} AS HUGEINT)"
-    return f"sign({s10}) * ((2 * abs({s10}) + {d}) // (2 * {d})) / 10000000000.0"
+    """total / n unrounded, from hundredths, so that equal means give equal doubles."""
+    return f"CAST(CAST({total} * 100 AS HUGEINT) AS DOUBLE) / ({n} * 100)"
 
 
 _DEC = "CAST(rating_score AS DECIMAL(38,10))"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from marquee.functions.parsing import MEAN_SQL
 from marquee.operators.clean import NUMERIC_COLUMNS, clean_catalog
 from marquee.plans.catalog import (
     all_rated_rows, best_per_genre, genre_occurrences, genre_ratings_from_clean, genre_ratings_known_only_from_rated, known_only_rows,
@@ -101,14 +102,15 @@ def catalog_report(spark: SparkSession, csv_path: str, cache: bool = True) -> Ca
 # Top ten genre tags by unrounded mean score over a view of rated rows (genres,
 # rating_score): tags split at '/', empty pieces dropped, means from exact
 # decimal sums (double means where a score reaches 1e15), ties by tag in code-point order.
-TOP_GENRES_SQL = """SELECT genre, count(1) AS count,
-       CASE WHEN max(abs(rating_score)) < 1e15
-            THEN CAST(sum(CASE WHEN abs(rating_score) < 1e15
-                               THEN try_cast(rating_score AS DECIMAL(38,10)) END)
-                      / CAST(count(rating_score) AS DECIMAL(20,0)) AS DOUBLE)
-            ELSE avg(rating_score) END AS avg_rating
-FROM {view} LATERAL VIEW explode(array_remove(split(genres, '/', -1), '')) tags AS genre
-GROUP BY genre
+TOP_GENRES_SQL = """SELECT genre, count,
+       CASE WHEN highest < 1e15 THEN """ + MEAN_SQL.format(total="total", count="rated") + """
+            ELSE average END AS avg_rating
+FROM (SELECT genre, count(1) AS count, count(rating_score) AS rated,
+             max(abs(rating_score)) AS highest, avg(rating_score) AS average,
+             sum(CASE WHEN abs(rating_score) < 1e15
+                      THEN try_cast(rating_score AS DECIMAL(38,10)) END) AS total
+      FROM {view} LATERAL VIEW explode(array_remove(split(genres, '/', -1), '')) tags AS genre
+      GROUP BY genre)
 ORDER BY avg_rating DESC, genre ASC
 LIMIT 10"""
 

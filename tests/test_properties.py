@@ -87,4 +87,4 @@ def test_rounded_means_equal_decimal_arithmetic(spark, groups):
         cent = Decimal("0.01")
         assert got[g][0] == float(exact.quantize(cent, rounding=ROUND_HALF_UP))
         assert got[g][1] == float(exact.quantize(cent, rounding=ROUND_HALF_EVEN))
-        assert abs(got[g][2] - float(exact)) < 1e-9
+        assert got[g][2] == float(exact)
