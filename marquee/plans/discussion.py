@@ -56,7 +56,7 @@ def comment_record_context(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record.genres", F.col("record.crawled_at").alias("record_crawled_at"))
 
 
-def _plain(text: str | Column) -> Column:
+def plain_text(text: str | Column) -> Column:
     """Lower case, single spaces, none at the ends; NULL if nothing is left."""
     return F.nullif(F.lower(F.regexp_replace(strip_whitespace(text), WHITESPACE_RUN, " ")),
                     F.lit(""))
@@ -70,9 +70,9 @@ def duplicate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     latest = catalog_latest_records(spark, tables_dir)
     credits = latest.select(
-        "movie_id", _plain("title").alias("title"), parse_year("year").alias("year"),
+        "movie_id", plain_text("title").alias("title"), parse_year("year").alias("year"),
         F.explode(F.split("directors", "/")).alias("director")).withColumn(
-        "director", _plain("director")).dropna()
+        "director", plain_text("director")).dropna()
     films = ["title", "year", "director"]
     first = credits.groupBy(films).agg(F.min("movie_id").alias("a"), F.max("movie_id").alias("last"))
     links = credits.join(first.where("a < last").drop("last"), films).select(
