@@ -29,16 +29,24 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     comparison per length, however many phrases begin alike. Repeated rows change nothing.
     """
     length = F.size("words")
-    first = F.coalesce(*[F.when(length >= n, n) for n in FIRST_WORDS])
+
+    def hash_at(start: int | Column, n: int) -> Column:
+        # Word by word: a slice inside transform would copy the whole text for every place.
+        return F.xxhash64(*[F.get("words", F.lit(i) + start) for i in range(n)])
+
+    def hashes(n: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(length - n, F.lit(0)))
+        return F.when(length >= n, F.struct(F.lit(n).alias("n"), F.transform(
+            starts, lambda at: hash_at(at, n)).alias("hashes")))
+
     wanted = phrases.where(length > 0).select(
-        F.array_join("words", " ").alias("phrase"), length.alias("length"), first.alias("n"),
-        F.xxhash64(F.slice("words", 1, first)).alias("hash")).distinct()
-    lengths = wanted.groupBy("n", "hash").agg(F.collect_set("length").alias("lengths"))
-    hashes = F.transform(F.sequence(F.lit(0), length - F.col("n")),
-                         lambda at: F.xxhash64(F.slice("words", at + 1, F.col("n"))))
-    places = texts.withColumn("n", F.explode(F.array(*map(F.lit, FIRST_WORDS)))).where(
-        length >= F.col("n")).select("id", length.alias("size"), "n",
-                                     F.posexplode(hashes).alias("start", "hash"))
+        F.array_join("words", " ").alias("phrase"), length.alias("length"),
+        F.coalesce(*[F.when(length >= n, F.struct(F.lit(n).alias("n"), hash_at(0, n).alias("hash")))
+                     for n in FIRST_WORDS]).alias("first")).distinct()
+    lengths = wanted.groupBy("first.n", "first.hash").agg(F.collect_set("length").alias("lengths"))
+    places = texts.select("id", length.alias("size"), F.explode(
+        F.array(*map(hashes, FIRST_WORDS))).alias("at")).select(
+        "id", "size", "at.n", F.posexplode("at.hashes").alias("start", "hash"))
     maybe = places.join(lengths, ["n", "hash"]).select(
         "id", "size", "start", F.explode("lengths").alias("length")).select(
         "id", "size", "start", (F.col("start") + F.col("length")).alias("end")).where(
