@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import decimal_sum, mean_of, rounded_mean, sums_exactly
+from marquee.operators.components import written
 
 # Rounding modes for a group mean: None keeps it unrounded.
 HALF_UP = "half_up"
@@ -97,3 +98,15 @@ def top_k_distinct(df: DataFrame, columns: Sequence[str], order: Sequence[Column
     at most ``k`` rows.
     """
     return df.select(*columns).distinct().orderBy(*order).limit(k)
+
+
+def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``df``, where few rows share a ``key``.
+
+    Only the keys of all rows are shuffled, and the whole rows of those that occur again.
+    """
+    again = written(df.groupBy(key).count().where("count > 1").select(F.col(key).alias("_again")),
+                    "again")
+    same = F.col(key).eqNullSafe(F.col("_again"))
+    return df.join(again, same, "left_anti").unionByName(
+        df.join(again, same, "left_semi").distinct())

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.parsing import WHITESPACE_RUN, parse_year, strip_whitespace
 from marquee.operators.clean import typed_catalog
-from marquee.operators.components import connected_components
-from marquee.operators.grouping import top_n_per_group
+from marquee.operators.components import connected_components, written
+from marquee.operators.grouping import distinct_by_key, top_n_per_group
 from marquee.operators.tags import explode_tags
 from marquee.operators.text import count_words, hourly_windows, tokenize
 from marquee.plans.catalog import CATALOG_LATEST_RECORDS_SQL, catalog_latest_records
@@ -87,19 +87,20 @@ def genre_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten words that most set the comments on each genre apart from all others.
 
     Words are ranked by their log-likelihood ratio. They are counted per movie before they
-    meet the movie's genres, so the text is shuffled once and as counts.
+    meet the movie's genres, so the text is shuffled once and as counts, which are kept.
     """
     tags = explode_tags(typed_catalog(catalog_latest_records(spark, tables_dir)), "genres",
                         "genre", keep=["movie_id"]).distinct()
-    lines = read_table(spark, tables_dir, "comment_lines").where("movie_id IS NOT NULL").select(
-        "line_id", "movie_id", "text").distinct()
-    per_movie = count_words(tokenize(lines, "text", keep=["movie_id"]), keys=["movie_id"]).join(
-        tags.select("movie_id").distinct(), "movie_id", "left_semi")
+    lines = distinct_by_key(read_table(spark, tables_dir, "comment_lines").where(
+        "movie_id IS NOT NULL").select("line_id", "movie_id", "text"), "line_id")
+    per_movie = written(count_words(tokenize(lines, "text", keep=["movie_id"]), keys=["movie_id"]).join(
+        tags.select("movie_id").distinct(), "movie_id", "left_semi"), "words")
     per_word = per_movie.groupBy("word").agg(F.sum("count").alias("everywhere"))
-    tokens = per_word.agg(F.sum("everywhere")).first()[0] or 0
+    tokens = per_movie.agg(F.sum("count")).first()[0] or 0
     per_genre = per_movie.join(tags, "movie_id").groupBy("genre", "word").agg(
         F.sum("count").alias("count"))
-    sizes = per_genre.groupBy("genre").agg(F.sum("count").alias("inside"))
+    sizes = per_movie.groupBy("movie_id").agg(F.sum("count").alias("words")).join(
+        tags, "movie_id").groupBy("genre").agg(F.sum("words").alias("inside"))
     a, c = F.col("count").cast("double"), F.col("inside").cast("double")
     b, d = F.col("everywhere") - a, F.lit(float(tokens)) - c
     share = F.col("everywhere") / F.lit(float(tokens))

@@ -53,3 +53,13 @@ def test_duplicate_movies_chain_through_directors(spark, tmp_path):
         "crawled_at timestamp, crawl_day int")).write.parquet(str(tmp_path / "movie_crawl.parquet"))
     found = q.duplicate_movies(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, found)) == [("1", "1", 3), ("2", "1", 3), ("3", "1", 3)]
+
+
+def test_distinct_by_key_shuffles_only_rows_that_occur_again(spark):
+    from marquee.operators.grouping import distinct_by_key
+
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (None, "e"), (None, "e")]
+    found = distinct_by_key(spark.createDataFrame(rows, "id long, text string"), "id")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
