@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.components import written
+from marquee.operators.grouping import distinct_by_key
 from marquee.operators.text import count_words, tokenize
 from marquee.plans.comments import _TOKENS
 from marquee.sources.tables import read_table
@@ -25,23 +26,28 @@ def frequent_phrases(tokens: DataFrame, least: int, longest: int = LONGEST) -> D
     without its first or its last word is so too. So phrases grow word by word, and only
     where two frequent ones overlap.
     """
-    at = tokens.select("line_id", "position", F.col("word").alias("phrase"), "word")
+    at = tokens.select("line_id", "position", F.col("word").alias("phrase"))
+    # A word that is in enough lines occurs at least as often.
+    found = written(at.groupBy("phrase").count().where(F.col("count") >= least), "frequent")
     in_line = Window.partitionBy("line_id").orderBy("position")
+    in_phrase = Window.partitionBy("line_id", "phrase").orderBy("position")
     levels = []
-    for length in range(1, longest + 1):
-        if length > 1:
-            after = F.lead(F.struct("position", "word")).over(in_line)
-            at = written(at.withColumn("after", after).where(
-                "after.position = position + 1").select(
-                "line_id", "position", F.concat_ws(" ", "phrase", "after.word").alias("phrase"),
-                "after.word"), "phrases")
-        # Counted per line first, so the most frequent phrase is spread over its lines.
-        found = written(at.groupBy("phrase", "line_id").count().groupBy("phrase").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("count").alias("count")).where(
+    for length in range(2, longest + 1):
+        after = F.lead(F.struct("position", "phrase")).over(in_line)
+        at = at.join(found.select("phrase"), "phrase", "left_semi").withColumn("after", after).where(
+            "after.position = position + 1").select("line_id", "position", F.concat_ws(
+                " ", "phrase", F.substring_index("after.phrase", " ", -1)).alias("phrase"))
+        # The words of a line are together here, so its first use of a phrase is marked
+        # without another shuffle, and every task sends one count per phrase.
+        at = at.withColumn("first", F.row_number().over(in_phrase) == 1)
+        if length < longest:
+            at = written(at, "phrases")
+        found = written(at.groupBy("phrase").agg(
+            F.count_if("first").alias("lines"), F.count(F.lit(1)).alias("count")).where(
             F.col("lines") >= least), "frequent")
         levels.append(found)
-        at = at.join(found.select("phrase"), "phrase", "left_semi")
-    return reduce(DataFrame.unionByName, levels[1:])
+        at = at.drop("first")
+    return reduce(DataFrame.unionByName, levels)
 
 
 def comment_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +55,8 @@ def comment_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Comments that were delivered again count once.
     """
-    lines = read_table(spark, tables_dir, "comment_lines").select("line_id", "text").distinct()
+    lines = distinct_by_key(read_table(spark, tables_dir, "comment_lines").select(
+        "line_id", "text"), "line_id")
     tokens = written(tokenize(lines, "text", keep=["line_id"], position="position"), "tokens")
     total = tokens.count()
     holders = tokens.where("position = 1").count()

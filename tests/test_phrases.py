@@ -22,3 +22,14 @@ def test_overlapping_phrases_all_count(spark):
             for i, word in enumerate(text.split(), 1)]
     found = frequent_phrases(spark.createDataFrame(rows, "line_id long, position int, word string"), 2)
     assert sorted(map(tuple, found.collect())) == [("a a", 3, 4)]
+
+
+def test_only_lines_make_a_phrase_frequent(spark):
+    from marquee.plans.phrases import frequent_phrases
+
+    # Made-up lines: "a b" is in three lines, "c d" three times in one.
+    lines = ["a b", "a b a b", "x a b", "c d c d c d"]
+    tokens = spark.createDataFrame([(i, at, word) for i, line in enumerate(lines)
+                                    for at, word in enumerate(line.split(), 1)],
+                                   "line_id long, position int, word string")
+    assert [tuple(r) for r in frequent_phrases(tokens, 3).collect()] == [("a b", 3, 4)]
