@@ -136,8 +136,10 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
                 [*(c.take(row) for c in batch.columns), pa.array(keys[new].view(np.int64))],
                 ["word", "n", "key"])
 
+    # Spark takes the neighbours for as few as the words, and would gather them to broadcast them.
     met = words.select("word", "n").mapInArrow(around, "word string, n long, key long")
-    return met.join(keyed, "key").where(F.levenshtein("word", "other", 1) == 1).drop("key")
+    return met.hint("merge").join(keyed, "key").where(
+        F.levenshtein("word", "other", 1) == 1).drop("key")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     roots = written(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = written(roots.join(ahead, "root", "left").select(
+        moved = written(roots.join(ahead.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"),
             F.col("next").isNotNull().alias("moved")), "roots")
         roots = moved.select("word", "root")
@@ -177,6 +179,8 @@ def spelling_variants(docs: DataFrame, text: str = "text", least_length: int = 5
             F.col("best.word").alias("form"), best_n.alias("form_n"))).alias("best"))
         .select("word", "n_near", "best.form", "best.form_n"), "forms")
     roots = last_forms(found.where("form IS NOT NULL"))
-    return words.join(found, "word", "left").join(roots, "word", "left").select(
+    # Files of words are small, but not what they become in memory.
+    return words.join(found.hint("merge"), "word", "left").join(
+        roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n",
         F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), "form_n")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from marquee.llm.spellings import spelling_variants
+from marquee.llm.spellings import near_words, spelling_variants
 
 FIELDS = ("word", "form", "root", "n", "n_near", "form_n")
 
@@ -58,3 +58,12 @@ def test_variants_match_all_comparisons(spark):
 def test_few_words_have_no_variants(spark, texts):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert {r.form for r in spelling_variants(docs).collect()} <= {None}
+
+
+def test_no_table_of_words_is_broadcast(spark):
+    words = spark.createDataFrame([("letter", 9), ("lettre", 4), ("leter", 3)], "word string, n long")
+    for found in (near_words(words), spelling_variants(
+            spark.createDataFrame([("letter letter " * 3 + "leter " * 3,)], "text string"))):
+        assert found.count()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
