@@ -4,65 +4,100 @@ Counting every pair of a user's movies is cheap for most users and hopeless for
 busiest: somebody who comments on every movie relates all of them. Their pairs are never
 written out. Movies seen by the same busy users form a class, and for a given number of
 common users those with the fewest commenters are the most similar, so the first few of
-each class are all that can reach a list of related movies.
+each class are all that can reach a list of related movies. Each movie has its busy users
+as the bits of a few numbers, which makes common ones cheap to count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.components import written
 from marquee.operators.grouping import top_n_per_group
+from marquee.operators.spreading import spread_join, tasks_for
 from marquee.sources.tables import read_table
 
 LISTED = 10
 # Users with more movies than this are busy, at most so many of them. The pairs of all
 # others are counted one by one, so neither number changes a result.
-BUSY_MOVIES, MOST_BUSY = 200, 1000
+BUSY_MOVIES, MOST_BUSY = 200, 128
+# The pairs of a movie with more viewers than this are counted by several tasks.
+VIEWERS_A_TASK = 10_000
 
 
 def _with_busy_users(seen: DataFrame, busy: DataFrame) -> DataFrame:
-    """``viewers`` of each movie and the ``busy`` ones among them, in order."""
-    sizes = seen.groupBy("movie_id").agg(F.count(F.lit(1)).alias("viewers"))
-    marked = seen.join(F.broadcast(busy), "user_id").groupBy("movie_id").agg(
-        F.sort_array(F.collect_set("user_id")).alias("busy"))
-    return written(sizes.join(marked, "movie_id", "left").withColumn(
-        "busy", F.coalesce("busy", F.array().cast("array<long>"))), "movies")
-
-
-def _counted_pairs(seen: DataFrame, busy: DataFrame, movies: DataFrame) -> DataFrame:
-    """Pairs (movie_id, other) with a common user who isn't busy, and all users they share."""
-    lists = seen.join(F.broadcast(busy), "user_id", "left_anti").groupBy("user_id").agg(
-        F.sort_array(F.collect_set("movie_id")).alias("movies")).where("size(movies) > 1")
-    pairs = lists.select("movies", F.posexplode("movies").alias("at", "a")).select(
-        "a", F.explode(F.slice("movies", F.col("at") + 2, F.size("movies"))).alias("b"))
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("users"))
-    one, other = (movies.select(F.col("movie_id").alias(n), F.col("viewers").alias(f"viewers_{n}"),
-                                F.col("busy").alias(f"busy_{n}")) for n in ("a", "b"))
-    shared = (F.col("users") + F.size(F.array_intersect("busy_a", "busy_b"))).alias("shared")
-    both = counted.join(one, "a").join(other, "b").select("a", "b", "viewers_a", "viewers_b", shared)
-    return both.select(F.explode(F.array(
-        F.struct(F.col("a").alias("movie_id"), F.col("viewers_a").alias("viewers"),
-                 F.col("b").alias("other"), F.col("viewers_b").alias("other_viewers"), "shared"),
-        F.struct(F.col("b").alias("movie_id"), F.col("viewers_b").alias("viewers"),
-                 F.col("a").alias("other"), F.col("viewers_a").alias("other_viewers"), "shared")
-    )).alias("pair")).select("pair.*")
+    """``viewers`` of each movie and the busy ones among them, as bits of busy_0, busy_1, ..."""
+    bits = [F.coalesce(F.bit_or(F.expr(
+        f"CASE WHEN number DIV 64 = {i} THEN shiftleft(1L, number % 64) END")), F.lit(0).cast("long"))
+        .alias(f"busy_{i}") for i in range(busy.count() // 64 + 1)]
+    return written(seen.join(F.broadcast(busy), "user_id", "left").groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("viewers"), *bits), "movies")
+
+
+def _bits(movies: DataFrame) -> list[str]:
+    return [c for c in movies.columns if c.startswith("busy_")]
+
+
+def _common(bits: list[str]) -> Column:
+    """Number of busy users that a movie shares with the other one."""
+    return reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseAND(F.col(f"other_{c}")))
+                                   for c in bits]).cast("long")
+
+
+def _others(movies: DataFrame) -> DataFrame:
+    return movies.select(*[F.col(c).alias("other" if c == "movie_id" else f"other_{c}")
+                           for c in movies.columns])
+
+
+def _most_similar(pairs: DataFrame, listed: int) -> DataFrame:
+    """The first ``listed`` others of each movie, with their ``rank`` and ``similarity``."""
+    similar = pairs.withColumn("similarity", F.col("shared") / (
+        F.col("viewers") + F.col("other_viewers") - F.col("shared")))
+    return top_n_per_group(similar, ["movie_id"], [
+        F.desc("similarity"), F.desc("shared"), F.col("other")], listed)
+
+
+def _counted_pairs(seen: DataFrame, users: DataFrame, busy: DataFrame, movies: DataFrame,
+                   listed: int) -> DataFrame:
+    """The best pairs (movie_id, other) with a common user who isn't busy, and all they share."""
+    sizes = written(users.join(F.broadcast(busy), "user_id", "left_anti").where("movies > 1").select(
+        "user_id", (F.col("movies") * F.col("movies")).alias("rows")), "sizes")
+    watched = written(seen.join(F.broadcast(busy), "user_id", "left_anti").join(movies, "movie_id"),
+                      "watched")
+    others = _others(watched).withColumnRenamed("other_user_id", "user_id")
+    part = F.pmod(F.hash("other"), F.expr(f"viewers DIV {VIEWERS_A_TASK} + 1"))
+    pairs = spread_join(watched, others, "user_id", sizes).where("movie_id != other").select(
+        "movie_id", part.alias("part"), "viewers", "other", "other_viewers",
+        _common(_bits(movies)).alias("busy"))
+    # Dealt by movie before they are counted: few pairs come twice, so counting them where
+    # they arise would save little and hold all of them in memory.
+    tasks = tasks_for(sizes.agg(F.sum("rows")).first()[0])
+    counted = pairs.repartition(tasks, "movie_id", "part").groupBy(*pairs.columns).agg(
+        (F.count(F.lit(1)) + F.col("busy")).alias("shared"))
+    return _most_similar(counted, listed).select(
+        "movie_id", "viewers", "other", "other_viewers", "shared")
 
 
 def _pairs_by_busy_users(movies: DataFrame, listed: int) -> DataFrame:
     """The best pairs (movie_id, other) that have only busy users in common."""
-    order = [F.col("viewers"), F.col("movie_id")]
+    bits, order = _bits(movies), [F.col("other_viewers"), F.col("other")]
+    other_bits = [f"other_{c}" for c in bits]
     # One more than listed, as a movie can be among its own class's first.
-    first = top_n_per_group(movies.where("size(busy) > 0"), ["busy"], order, listed + 1).drop("rank")
-    classes = first.select("busy").distinct().select("busy", F.explode("busy").alias("user"))
-    met = classes.join(classes.withColumnRenamed("busy", "other_busy"), "user").groupBy(
-        "busy", "other_busy").agg(F.count(F.lit(1)).alias("shared"))
-    near = top_n_per_group(met.join(first.withColumnRenamed("busy", "other_busy"), "other_busy"),
-                           ["busy", "shared"], order, listed + 1)
-    near = near.select("busy", "shared", F.col("movie_id").alias("other"),
-                       F.col("viewers").alias("other_viewers"))
-    return movies.join(near, "busy").where("movie_id != other").select(
+    first = written(top_n_per_group(_others(movies).where(" OR ".join(f"{c} != 0" for c in other_bits)),
+                                    other_bits, order, listed + 1), "first")
+    heads = first.where("rank = 1").drop("rank")
+    classes = heads.select(*[F.col(f"other_{c}").alias(c) for c in bits])
+    # The first movies of all classes that share as many users are in the first such classes.
+    met = classes.repartition(tasks_for(classes.count() ** 2), *bits).crossJoin(
+        F.broadcast(heads)).withColumn("shared", _common(bits)).where("shared > 0")
+    nearest = top_n_per_group(met, [*bits, "shared"], order, listed + 1).select(
+        *bits, "shared", *other_bits)
+    near = top_n_per_group(nearest.join(first.drop("rank"), other_bits), [*bits, "shared"], order,
+                           listed + 1).drop("rank", *other_bits)
+    return movies.join(near, bits).where("movie_id != other").select(
         "movie_id", "viewers", "other", "other_viewers", "shared")
 
 
@@ -75,18 +110,19 @@ def related_movies(comments: DataFrame, listed: int = LISTED, busy_movies: int =
     by shared users, then by id. Comments without a movie are left out.
     """
     seen = written(comments.select("movie_id", "user_id").dropna().distinct(), "seen")
-    busy = written(seen.groupBy("user_id").count().where(F.col("count") > busy_movies).orderBy(
-        F.desc("count"), "user_id").limit(most_busy).select("user_id"), "busy")
+    users = written(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("movies")), "users")
+    busiest = users.where(F.col("movies") > busy_movies).orderBy(
+        F.desc("movies"), "user_id").limit(most_busy)
+    busy = written(busiest.select("user_id", (F.row_number().over(
+        Window.orderBy("user_id")) - 1).alias("number")), "busy")
     movies = _with_busy_users(seen, busy)
     # A pair found both ways has its full count among the counted ones.
-    pairs = _counted_pairs(seen, busy, movies).unionByName(_pairs_by_busy_users(movies, listed))
-    whole = pairs.groupBy("movie_id", "viewers", F.col("other").alias("related_movie_id"),
-                          "other_viewers").agg(F.max("shared").alias("shared"))
-    similar = whole.withColumn("similarity", F.col("shared") / (
-        F.col("viewers") + F.col("other_viewers") - F.col("shared")))
-    order = [F.desc("similarity"), F.desc("shared"), F.col("related_movie_id")]
-    return top_n_per_group(similar, ["movie_id"], order, listed).select(
-        "movie_id", "rank", "related_movie_id", "shared", "similarity")
+    pairs = _counted_pairs(seen, users, busy, movies, listed).unionByName(
+        _pairs_by_busy_users(movies, listed))
+    whole = pairs.groupBy("movie_id", "viewers", "other", "other_viewers").agg(
+        F.max("shared").alias("shared"))
+    return _most_similar(whole, listed).select(
+        "movie_id", "rank", F.col("other").alias("related_movie_id"), "shared", "similarity")
 
 
 def recommended_movies(comments: DataFrame, related: DataFrame, listed: int = LISTED) -> DataFrame:

@@ -33,3 +33,24 @@ def test_busy_users_change_nothing(spark, busy_movies, most_busy):
     con.executemany("INSERT INTO comment_lines VALUES (?, ?)", rows)
     found = related.related_movies(comments, busy_movies=busy_movies, most_busy=most_busy)
     assert_same_rows(rows_of_spark(found), rows_of_duck(con, related.RELATED_MOVIES_JOB_SQL))
+
+
+def test_pairs_carry_busy_users_as_bits(spark):
+    # 70 users take more than one number.
+    seen = spark.createDataFrame([(f"m{m}", u) for m in range(9) for u in range(70) if u % (m + 1) == 0],
+                                 "movie_id string, user_id long")
+    busy = spark.createDataFrame([(u, u) for u in range(70)], "user_id long, number int")
+    found = related._with_busy_users(seen, busy)
+    assert dict(found.dtypes) == {
+        "movie_id": "string", "viewers": "bigint", "busy_0": "bigint", "busy_1": "bigint"}
+    for row in found.collect():
+        users = [u for u in range(70) if u % (int(row.movie_id[1:]) + 1) == 0]
+        assert row.viewers == len(users)
+        assert [u for u in range(70) if row[f"busy_{u // 64}"] >> u % 64 & 1] == users
+
+
+def test_viewers_of_a_popular_movie_may_take_several_tasks(spark, monkeypatch):
+    folder = tables_dir("odd")
+    monkeypatch.setattr(related, "VIEWERS_A_TASK", 2)
+    assert_same_rows(rows_of_spark(related.related_movies_job(spark, folder)),
+                     rows_of_duck(duck_for(folder), related.RELATED_MOVIES_JOB_SQL))
