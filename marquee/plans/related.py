@@ -131,11 +131,19 @@ def recommended_movies(comments: DataFrame, related: DataFrame, listed: int = LI
     Returns user_id, rank, movie_id, ``supporters`` (how many of the user's movies list it)
     and ``similarity``, the greatest among those. Movies the user commented on stay out.
     """
-    seen = comments.select("user_id", "movie_id").dropna().distinct()
-    found = seen.join(related, "movie_id").groupBy(
-        "user_id", F.col("related_movie_id").alias("movie_id")).agg(
-        F.count(F.lit(1)).alias("supporters"), F.max("similarity").alias("similarity"))
-    new = found.join(seen, ["user_id", "movie_id"], "left_anti")
+    seen = written(comments.select("user_id", "movie_id").dropna().distinct(), "seen")
+    lists = related.groupBy("movie_id").agg(F.count(F.lit(1)).alias("listed"))
+    sizes = written(seen.groupBy("movie_id").count().join(lists, "movie_id").select(
+        "movie_id", (F.col("count") * F.col("listed")).alias("rows")), "sizes")
+    found = spread_join(seen, related.select("movie_id", "related_movie_id", "similarity"),
+                        "movie_id", sizes).select(
+        "user_id", F.col("related_movie_id").alias("movie_id"), "similarity")
+    # The user's own movies come without a similarity, which tells them from new ones.
+    own = seen.withColumn("similarity", F.lit(None).cast("double"))
+    new = found.unionByName(own).repartition(
+        tasks_for(sizes.agg(F.sum("rows")).first()[0]), "user_id").groupBy("user_id", "movie_id").agg(
+        F.count("similarity").alias("supporters"), F.max("similarity").alias("similarity"),
+        F.count(F.lit(1)).alias("all")).where("supporters = all")
     order = [F.desc("supporters"), F.desc("similarity"), F.col("movie_id")]
     return top_n_per_group(new, ["user_id"], order, listed).select(
         "user_id", "rank", "movie_id", "supporters", "similarity")
