@@ -8,14 +8,18 @@ and 'film!' are three words. NULL text yields no tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.grouping import top_n_per_group
 from marquee.operators.sketches import distinct_estimate, frequent_items
+from marquee.operators.spreading import tasks_for
 from marquee.operators.text import count_words, hourly_windows, tokenize, top_words
 from marquee.sources.tables import read_table
 
+# Comment lines whose words are counted by one task.
+LINES_A_TASK = 50_000
+
 
 def _comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "comment_lines")
@@ -62,19 +66,45 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_words(word_counts(spark, tables_dir))
 
 
-def top_words_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three most frequent tokens of each commented movie, ranked 1 to 3.
+def _words_by_movie(lines: DataFrame, tasks: int, lines_a_task: int, kept: int) -> DataFrame:
+    """Word counts of each movie, at least of its ``kept`` most frequent words.
 
-    Counting per (movie, word) aggregates map-side; the rank filter runs as a
-    partial top-3 per movie in every task before the shuffle by movie, so the
-    most commented movie is never sorted whole in one task.
+    A movie's lines are counted together, by one task or, when they are very many, by several.
+    Only those movies have words whose counts have to be summed after that.
+    """
+    large = lines.groupBy("movie_id").count().where(F.col("count") > lines_a_task).select(
+        "movie_id", (F.col("count") / lines_a_task).cast("int").alias("more"))
+    dealt = lines.select("line_id", "movie_id", "text").join(F.broadcast(large), "movie_id", "left") \
+        .withColumn("more", F.coalesce("more", F.lit(0))) \
+        .withColumn("part", F.pmod(F.xxhash64("line_id"), F.col("more") + 1))
+    keys = ["movie_id", "more", "part"]
+    counts = count_words(tokenize(dealt.repartition(tasks, "movie_id", "part"), "text", keep=keys), keys)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("count"), "word"))
+    return counts.withColumn("rank", rank).where((F.col("rank") <= kept) | (F.col("more") > 0)) \
+        .groupBy("movie_id", "word").agg(F.sum("count").alias("count"))
+
+
+def movie_top_words(lines: DataFrame, kept: int = 3, lines_a_task: int = LINES_A_TASK) -> DataFrame:
+    """The ``kept`` most frequent tokens of each movie in ``lines``: movie_id, rank, word, count.
+
+    Nearly every word of a movie is a group of its own, so counting takes memory for all words
+    that a task reads. Large tables are therefore dealt over tasks of about ``lines_a_task``.
     """
-    lines = _comments(spark, tables_dir).filter(F.col("movie_id").isNotNull())
-    counts = count_words(tokenize(lines, "text", keep=["movie_id"]), keys=["movie_id"])
-    ranked = top_n_per_group(counts, ["movie_id"], [F.desc("count"), F.asc("word")], 3)
+    lines = lines.where("movie_id IS NOT NULL")
+    tasks = tasks_for(lines.count(), lines_a_task)
+    if tasks > 1:
+        counts = _words_by_movie(lines, tasks, lines_a_task, kept)
+    else:
+        counts = count_words(tokenize(lines, "text", keep=["movie_id"]), keys=["movie_id"])
+    ranked = top_n_per_group(counts, ["movie_id"], [F.desc("count"), F.asc("word")], kept)
     return ranked.select("movie_id", "rank", "word", "count")
 
 
+def top_words_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most frequent tokens of each commented movie, ranked 1 to 3."""
+    return movie_top_words(_comments(spark, tables_dir))
+
+
 def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every token per whole UTC hour of posting time; nothing is late."""
     lines = _comments(spark, tables_dir).withColumn("window_start", hourly_windows("posted_at"))

@@ -98,3 +98,11 @@ def test_top_tokens_of_five_lines(spark):
     df = spark.createDataFrame([(t,) for t in lines], "text string")
     got = [tuple(r) for r in top_tokens(df, "text", 10).collect()]
     assert got == [("slow", 3), ("plot", 2), ("twist", 2), ("a", 1), ("film", 1), ("film,", 1)]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_top_words_do_not_depend_on_the_lines_a_task_counts(spark, table_set):
+    folder = tables_dir(table_set)
+    lines = spark.read.parquet(f"{folder}/comment_lines.parquet")
+    found = q.movie_top_words(lines, lines_a_task=max(lines.count() // 20, 1))
+    assert_same_rows(rows_of_spark(found), rows_of_duck(duck_for(folder), q.TOP_WORDS_PER_MOVIE_SQL))
